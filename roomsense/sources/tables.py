@@ -17,4 +17,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def topic_source(data_dir: str) -> TopicSource:
     """The message records of a data folder, as a topic source."""
-    return TopicSource(path=table_path(data_dir, "topic_records"))
+    return TopicSource(path=data_dir, file_glob="topic_records.parquet")

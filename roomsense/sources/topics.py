@@ -26,11 +26,13 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
 @dataclass(frozen=True)
 class TopicSource:
-    """Where records come from: Kafka servers, or a path of record files."""
+    """Where records come from: Kafka servers, or a folder of record files
+    (``file_glob`` picks which files of the folder belong to the topic log)."""
 
     path: str | None = None
     bootstrap_servers: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
+    file_glob: str | None = None
 
     def __post_init__(self):
         if (self.path is None) == (self.bootstrap_servers is None):
@@ -58,7 +60,10 @@ def read_records(spark: SparkSession, source: TopicSource, topics: list[str] | N
         if not topics:
             raise ValueError("name the topics to read from Kafka")
         return _kafka_reader(spark.read, source, topics).load().select(*RECORD_COLUMNS)
-    df = spark.read.schema(RECORD_SCHEMA).parquet(source.path)
+    r = spark.read.schema(RECORD_SCHEMA)
+    if source.file_glob:
+        r = r.option("pathGlobFilter", source.file_glob)
+    df = r.parquet(source.path)
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
@@ -79,6 +84,8 @@ def stream_records(
             r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return r.load().select(*RECORD_COLUMNS)
     r = spark.readStream.schema(RECORD_SCHEMA)
+    if source.file_glob:
+        r = r.option("pathGlobFilter", source.file_glob)
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))
     return r.parquet(source.path).where(F.col("topic").isin(topics))
