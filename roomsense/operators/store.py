@@ -90,6 +90,7 @@ def append_readings(spark: SparkSession, name: str, rows: DataFrame, group_col:
         F.col(LABEL).cast("int").alias(LABEL),
     )
     stored.write.insertInto(name)
+    spark.catalog.refreshTable(name)
     return spark.table(name).where(F.col("id") > start)
 
 

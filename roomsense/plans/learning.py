@@ -161,6 +161,15 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.knn_votes(train, test, k)
 
 
+def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate nearest-neighbour votes for every valid live reading, with
+    candidates from random-projection cells instead of all training rows."""
+    train = usable_stored(spark, data_dir).cache()
+    test = valid_live_readings(spark, data_dir).cache()
+    k = clf.knn_k(train.count() + test.count())
+    return clf.knn_votes_approx(train, test, k)
+
+
 def model_save_load(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:
     """Fit the logistic model, save it as a new version with a completion
     marker, load it back and score every usable row with both."""

@@ -487,6 +487,9 @@ def train_and_store(
     records = stream_records(spark, source, [TRAIN_TOPIC], max_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Micro-batches run in their own session; drop any cached file
+        # listing of the table so earlier appends are seen.
+        spark.catalog.refreshTable(table_name)
         labeled = decoded_training(batch).where(is_labeled()).persist()
         try:
             if labeled.isEmpty():
@@ -518,6 +521,7 @@ def train_and_store(
 
     first = max_id(spark.table(table_name))
     run_batches(records, handle, run.checkpoint("train-and-store"), trigger)
+    spark.catalog.refreshTable(table_name)
     return spark.table(table_name).where(F.col("id") > first)
 
 
