@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, reading_fields, utc_day, utc_hour
 from roomsense.functions.scoring import LinearModel, all_committed, newest_committed, prediction_of, probability_of, score
@@ -170,7 +171,7 @@ def sensor_daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalise_room(rooms: pd.Series) -> pd.Series:
     """Room text in Unicode NFC, trimmed, inner blank runs made one space, lower case."""
     return rooms.map(
