@@ -10,10 +10,10 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.codec import decode_envelope, encode_json, key_text, reading_fields
+from roomsense.functions.codec import decode_json, encode_json, key_text, payload_text, reading_fields, to_utc_time
 from roomsense.operators import messages as msg
 from roomsense.operators.profile import SCHEMA_REPORT_TYPE, preview, schema_rows
-from roomsense.schema import LABEL, LIVE_TOPIC, MEASUREMENTS, TRAIN_TOPIC
+from roomsense.schema import ENVELOPE_SCHEMA, LABEL, LIVE_TOPIC, MEASUREMENTS, READING_SCHEMA, TRAIN_TOPIC
 from roomsense.session import new_run_dir
 from roomsense.sources.tables import read_table, topic_source
 from roomsense.sources.topics import TopicTarget, decoded, publish, read_records, stream_records
@@ -59,11 +59,18 @@ def training_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode timestamped envelopes on both topics: inner reading and event time."""
     recs = all_records(spark, data_dir)
-    is_env, reading, event_time = decode_envelope("value")
+    text = payload_text("value")
+    # Parse the outer envelope once, then read the inner reading from it.
+    outer = recs.select("topic", "partition", "offset", text.alias("_text")).select(
+        "topic", "partition", "offset", "_text", decode_json(F.col("_text"), ENVELOPE_SCHEMA).alias("_e")
+    )
+    has_data = F.col("_e.data").isNotNull() | F.coalesce(
+        F.array_contains(F.json_object_keys(F.col("_text")), "data"), F.lit(False)
+    )
     return (
-        recs.select("topic", "partition", "offset", is_env.alias("_env"), event_time.alias("event_time"),
-                    reading.alias("_r"))
-        .where(F.col("_env"))
+        outer.where(has_data)
+        .select("topic", "partition", "offset", to_utc_time(F.col("_e.Timestamp")).alias("event_time"),
+                decode_json(F.col("_e.data"), READING_SCHEMA).alias("_r"))
         .select("topic", "partition", "offset", "event_time", *reading_fields("_r"))
     )
 
