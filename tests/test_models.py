@@ -156,7 +156,7 @@ def test_logistic_fit_reaches_the_likelihood_minimum(spark):
 
     w = np.array(lr.coefficients.toArray())
     fitted = loss(w, lr.intercept)
-    # Newton's method on standardised features gives the reference minimum.
+    # Newton's method on standardised features gives the true minimum.
     mu, sd = x.mean(0), x.std(0)
     z = np.hstack([(x - mu) / sd, np.ones((len(x), 1))])
     beta = np.zeros(z.shape[1])
