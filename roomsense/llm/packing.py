@@ -174,11 +174,12 @@ def pack(
         [(feed, i) for i, (feed, _) in enumerate(named, 1)], "feed string, queue int"
     )
     earlier = Window.partitionBy("queue").orderBy("feed", "task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    starts = written(
         by_task.join(F.broadcast(queues), "feed", "left")
         .withColumn("queue", F.coalesce("queue", F.lit(0)))
         .withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .drop("n")
+        .drop("n"),
+        "packing-starts",
     )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
