@@ -15,8 +15,8 @@ from roomsense.llm.tables import let, words
 from roomsense.sources.tables import read_table
 
 K, S = 4, 2
-#: Characters of text that one range of neighbouring documents holds, about.
-RANGE_CHARS = 1 << 24
+#: Ranges of neighbouring documents for each of the session's shuffle partitions.
+RANGES = 4
 
 
 def anchors(text: Column) -> Column:
@@ -59,34 +59,35 @@ def fingerprint(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda h: F.right(F.lpad(F.hex(h), 16, "0"), F.lit(8))), "")
 
 
-def with_next_text(docs: DataFrame, range_chars: int = RANGE_CHARS) -> DataFrame:
+def with_next_text(docs: DataFrame, ranges: int = RANGES) -> DataFrame:
     """Each document with the text of the next by ascending doc_id; after the
     last comes the first. Null text counts as empty, a null doc_id comes first,
     and rows with one doc_id stand in the order of their texts' hashes.
 
-    Documents are dealt to ranges of ids of about equal size. The first of each
-    range also goes to the range before it, so no order of all rows is needed.
+    Documents are dealt to ranges of ids with about as many rows each. The first
+    of each range also goes to the range before it, so no order of all rows is
+    needed.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chars = rows.agg(F.sum(F.length("text") + 1)).first()[0] or 0
-    parts = int(chars // range_chars) + 1
+    parts = ranges * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx("doc_id", shares, 10 * parts)).first()[0] if shares else []
-    cuts = F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<bigint>")
-    number = F.size(F.filter(cuts, lambda c: c < F.col("doc_id")))
+    cuts = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 10 * parts)).first()[0] or []))
+    limits = F.array(*map(F.lit, cuts)).cast("array<bigint>")
+    number = F.size(F.filter(limits, lambda c: c < F.col("doc_id")))
     placed = rows.withColumns({
         "tie": F.xxhash64("text"),
         "part": F.when(F.col("doc_id").isNull(), 0).otherwise(number),
     })
     edges = placed.groupBy("part").agg(F.min(F.struct("doc_id", "tie")).alias("first")).orderBy("part").collect()
-    extra = F.lit(None).cast("int")
+    firsts = [F.lit(None)] * (len(cuts) + 1)
     for i, edge in enumerate(edges):
         doc_id, tie = edge["first"]
-        is_first = F.col("doc_id").eqNullSafe(F.lit(doc_id)) & (F.col("tie") == tie)
-        extra = F.when(is_first, edges[i - 1]["part"]).otherwise(extra)
+        firsts[edge["part"]] = F.struct(F.lit(doc_id).cast("long").alias("id"), F.lit(tie).alias("tie"), F.lit(edges[i - 1]["part"]).alias("before"))
+    first = F.array(*firsts).cast("array<struct<id:bigint,tie:bigint,before:int>>")[F.col("part")]
+    is_first = F.col("doc_id").eqNullSafe(first["id"]) & (F.col("tie") == first["tie"])
     copies = F.array(
         F.struct(F.col("part").alias("within"), F.lit(False).alias("extra")),
-        F.struct(extra.alias("within"), F.lit(True).alias("extra")),
+        F.struct(F.when(is_first, first["before"]).alias("within"), F.lit(True).alias("extra")),
     )
     dealt = placed.select("doc_id", "text", "tie", F.inline(copies)).where("within is not null")
     order = Window.partitionBy("within").orderBy("extra", "doc_id", "tie")

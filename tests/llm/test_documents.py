@@ -90,10 +90,10 @@ def test_fingerprints(documents):
     assert near[0] == 1 and near[1] == 0 and 0.35 < near[2] < 0.65 and near[3] == 1
 
 
-@pytest.mark.parametrize("range_chars", [1 << 24, 40])
-def test_next_text_follows_the_ids(documents, range_chars):
+@pytest.mark.parametrize("ranges", [1, 4])
+def test_next_text_follows_the_ids(documents, ranges):
     rows = [(i, f"text {i}", "s") for i in random.Random(2).sample(range(1000), 40)] + [(None, None, "s")]
-    got = anchors.with_next_text(documents(rows), range_chars).collect()
+    got = anchors.with_next_text(documents(rows), ranges).collect()
     order = sorted(rows, key=lambda r: -1 if r[0] is None else r[0])
     assert {r.doc_id: r.next_text for r in got} == {r[0]: n[1] or "" for r, n in zip(order, order[1:] + order[:1], strict=True)}
     assert anchors.with_next_text(documents(rows).limit(0)).count() == 0
