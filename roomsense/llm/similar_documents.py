@@ -22,11 +22,11 @@ from roomsense.sources.tables import read_table
 SHINGLE, PERCENT = 5, 80
 #: N-grams below this share of all hash values come first, the rarest before
 #: the others; the rest follow by hash. Only the former have to be counted.
-COUNTED = 0.3
+COUNTED = 0.2
 #: Documents that share an n-gram are compared pair by pair up to this number,
 #: and with one hub after another beyond it.
-SMALL_GROUP = 16
-HUB_ROUNDS = 5
+SMALL_GROUP = 32
+HUB_ROUNDS = 2
 
 
 def shingles(text: Column, size: int) -> Column:
@@ -108,13 +108,13 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     doc_id are one node. A null doc_id has a null component_id.
     """
     facts = docs.select("doc_id", shingles(F.col("text"), size).alias("grams"))
-    facts = written(facts.select("doc_id", F.size("grams").cast("long").alias("n_shingles"), F.struct(F.xxhash64("grams"), F.hash("grams")).alias("key")), "shingle-counts")
+    facts = written(facts.withColumns({"n_shingles": F.size("grams").cast("long"), "key": F.struct(F.xxhash64("grams"), F.hash("grams"))}), "shingles")
     real = facts.where("n_shingles > 0 and doc_id is not null")
     classes = real.groupBy("key").agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last"))
     copies = written(real.join(classes.where("id != last"), "key").select(F.col("doc_id").alias("copy"), "id").where("copy != id").distinct(), "copies")
 
-    sets = docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti").select(F.col("doc_id").alias("id"), shingles(F.col("text"), size).alias("grams"))
-    sets = sets.where("id is not null and size(grams) > 0").withColumn("n", F.size("grams")).withColumn("early", first_places(F.col("n"), percent))
+    sets = real.join(copies, real["doc_id"] == copies["copy"], "left_anti").select(F.col("doc_id").alias("id"), "grams")
+    sets = sets.withColumn("n", F.size("grams")).withColumn("early", first_places(F.col("n"), percent))
     entries = written(index(sets, percent), "shared-grams")
     counts = entries.groupBy("gram").agg(F.count("*").alias("members"))
     small = entries.join(counts.where(f"members between 2 and {SMALL_GROUP}"), "gram")
