@@ -89,15 +89,17 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """(doc_id, line) of every line that an earlier one equals or, from
     ``least_words`` on, nearly equals. Lines of rows that repeat a doc_id count
     as one; lines of a null doc_id are compared with none."""
-    rows = lines(docs.where("doc_id is not null"))
+    source = lines(docs.where("doc_id is not null"))
+    long = F.size("tokens") >= least_words - 1
+    rows = written(source.select("doc_id", "line", "hash", F.when(long, halves(F.col("tokens"))).alias("halves")), "lines")
     place = F.struct("doc_id", "line")
-    found = written(rows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")), "lines")
+    found = written(rows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")), "distinct-lines")
 
-    long = rows.where(F.size("tokens") >= least_words - 1)
-    keyed = long.select("hash", F.explode(halves(F.col("tokens"))).alias("half"))
+    keyed = rows.select("hash", F.explode("halves").alias("half"))
     met = keyed.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
-    alike = keyed.join(met, "half").select("hash").distinct()
-    near = written(long.join(alike, "hash", "left_semi").groupBy("hash").agg(F.first("tokens").alias("tokens")).join(found.select("hash", "first"), "hash"), "near-lines")
+    alike = written(keyed.join(met, "half").select("hash").distinct().join(found, "hash").select("hash", "first"), "like-lines")
+    held = alike.select("first.doc_id", "first.line", F.col("hash"), "first")
+    near = written(source.drop("hash").join(held, ["doc_id", "line"]).select("hash", "first", "tokens").dropDuplicates(["hash"]), "near-lines")
     sent = written(emitted(near), "line-variants")
     earliest = sent.groupBy("key").agg(F.min(F.struct("doc_id", "line", "hash")).alias("kept"), F.max("hash").alias("high"), F.min("hash").alias("low"))
     pairs = sent.join(earliest.where("low != high"), "key").where("hash != kept.hash").select("hash", F.col("kept.hash").alias("kept")).distinct()
