@@ -30,6 +30,9 @@ JSON_READ_OPTIONS = {
     "allowUnquotedFieldNames": "false",
 }
 
+# A field whose value is the name of a number in quotes.
+QUOTED_NUMBER_NAME = r':\s*"[+-]?(NaN|INF|Infinity)"'
+
 # Nulls are written as JSON null rather than left out.
 JSON_WRITE_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -52,8 +55,21 @@ def payload_text(value: str | Column = "value") -> Column:
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text against ``schema``; null or unparsable text gives nulls."""
-    return F.from_json(text, schema, JSON_READ_OPTIONS)
+    """Parse JSON text against ``schema``; null or unparsable text gives nulls.
+
+    Spark reads a quoted ``"NaN"`` as a number too; it is text, so it goes first.
+    """
+    plain = F.when(text.rlike(QUOTED_NUMBER_NAME), F.regexp_replace(text, QUOTED_NUMBER_NAME, ": null")).otherwise(text)
+    return F.from_json(plain, schema, JSON_READ_OPTIONS)
+
+
+def once(value: Column) -> Column:
+    """A column for ``select`` that is computed once per row.
+
+    Spark copies a plain expression into every later condition on it, so a
+    decoded payload would be parsed again for each measurement tested.
+    """
+    return F.explode(F.array(value))
 
 
 def decode_reading(value: str | Column = "value", with_label: bool = False) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, reading_fields, utc_day, utc_hour
+from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, reading_fields, utc_day, utc_hour, once
 from roomsense.functions.scoring import LinearModel, all_committed, newest_committed, prediction_of, probability_of, score
 from roomsense.operators import outliers as out
 from roomsense.operators.messages import decode_keyed
@@ -95,7 +95,7 @@ def confusion_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     long = wide.select(per_version.alias("_v")).select("_v.*")
     total = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
-    acc = (F.col("tn") + F.col("tp")) / total
+    acc = F.try_divide(F.col("tn") + F.col("tp"), total)
     return long.select("version", "tn", "fp", "fn", "tp", acc.alias("accuracy"),
                        F.round(acc * 100, 6).alias("accuracy_pct"))
 
@@ -115,15 +115,16 @@ def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.struct(
                         F.lit(m.version).cast("bigint").alias("version"),
                         probability_of(m.margin()).alias("p"),
-                        prediction_of(probability_of(m.margin()), m.threshold).cast("double").alias("hard"),
                     )
                     for m in models
                 ]
             )
         ).alias("_s"),
-    ).select("_s.version", "_s.p", "_s.hard", "label")
-    soft = auc_by_group(scored, ["version"], "p", "label").withColumnRenamed("auc", "auc")
-    hard = auc_by_group(scored, ["version"], "hard", "label").withColumnRenamed("auc", "auc_hard")
+    ).select("_s.version", "_s.p", "label")
+    soft = auc_by_group(scored, ["version"], "p", "label")
+    # Of 0/1 predictions the area is the mean of both classes' hit rates.
+    hits = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")) + F.try_divide(F.col("tn"), F.col("tn") + F.col("fp"))
+    hard = confusion_by_version(spark, data_dir).select("version", (hits / 2).alias("auc_hard"))
     return soft.join(hard, "version").select("version", "auc", "auc_hard")
 
 
@@ -148,7 +149,7 @@ def training_readings_with_time(spark: SparkSession, data_dir: str) -> DataFrame
     from roomsense.plans.topics import train_records
 
     recs = train_records(spark, data_dir)
-    return recs.select("partition", "offset", "timestamp", decode_reading("value", True).alias("_r")).select(
+    return recs.select("partition", "offset", "timestamp", once(decode_reading("value", True)).alias("_r")).select(
         "partition", "offset", "timestamp", *reading_fields("_r", True)
     )
 

@@ -61,7 +61,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_DIR_KEY} to a shared folder before running jobs on {master}"
             )
         root = tempfile.mkdtemp(prefix="roomsense-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -23,14 +23,12 @@ from roomsense.schema import HISTORY_TEXT_FIELDS
 
 # Names taken from each file besides the measurements and label.
 EXTRA_FIELDS = ("date", "sensor")
-MAX_CSV_FIELDS = 64
 
-_SPLIT_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CSV_FIELDS))
 
-
-def _cells(line: F.Column) -> F.Column:
-    parsed = F.from_csv(line, _SPLIT_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed.getField(f"c{i}") for i in range(MAX_CSV_FIELDS)])
+def _cells(line: F.Column, width: int) -> F.Column:
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "maxColumns": str(max(width, 20480))})
+    return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
 def with_line_numbers(lines: DataFrame, root: str) -> DataFrame:
@@ -58,10 +56,13 @@ def _quote_regex(text: str) -> str:
 def bind_by_header(numbered: DataFrame) -> DataFrame:
     """Turn numbered lines into history rows: file_name, line_no and the named
     fields as text (null when the file lacks the column)."""
-    headers = numbered.where(F.col("line_no") == 0).select(
-        "file_name", F.transform(_cells(F.col("value")), lambda c: F.trim(c)).alias("_header")
+    first = numbered.where(F.col("line_no") == 0)
+    # No header has more cells than this; surplus cells of other lines are not read.
+    width = first.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    headers = first.select(
+        "file_name", F.transform(_cells(F.col("value"), width), lambda c: F.trim(c)).alias("_header")
     )
-    data = numbered.where(F.col("line_no") > 0).select("file_name", "line_no", _cells(F.col("value")).alias("_cells"))
+    data = numbered.where(F.col("line_no") > 0).select("file_name", "line_no", _cells(F.col("value"), width).alias("_cells"))
     joined = data.join(headers, "file_name")
     fields = []
     for name in EXTRA_FIELDS + HISTORY_TEXT_FIELDS:

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.codec import decode_reading, key_text, reading_fields
+from roomsense.functions.codec import decode_reading, key_text, reading_fields, once
 from roomsense.schema import RECORD_SCHEMA
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
@@ -96,7 +96,7 @@ def decoded(records: DataFrame, with_label: bool = False, keep=("partition", "of
 
     Keeps every record: a payload that cannot be decoded gives nulls.
     """
-    return records.select(*keep, decode_reading("value", with_label).alias("_r")).select(
+    return records.select(*keep, once(decode_reading("value", with_label)).alias("_r")).select(
         *keep, *reading_fields("_r", with_label)
     )
 
