@@ -6,9 +6,11 @@ that puts rare n-grams first, so passages that many documents share bring few
 together. A pair found so must also share a first n-gram under two further
 orders, by ascending and by descending hash, before its sets are compared.
 
-Equal sets are one class from the start. Where many documents share an n-gram,
-not all pairs are formed: the documents are compared with one hub at a time, and
-the work on them ends once all are in one component.
+Equal sets are one class from the start. Documents that meet in large numbers are
+matched again among themselves, now with all their n-grams counted, so that a
+passage common to otherwise different texts brings none of them together. Where
+many still share an n-gram, not all pairs are formed: the documents are compared
+with one hub at a time, and the work on them ends once all are in one component.
 """
 
 from __future__ import annotations
@@ -66,12 +68,13 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def index(sets: DataFrame, percent: int) -> DataFrame:
+def index(sets: DataFrame, counted: float) -> DataFrame:
     """(gram, id, n, place): each set's n-grams among the first under the rare-
-    first order, where another set has them too."""
-    below = int(COUNTED * 2**64) - 2**63
-    low = F.filter("grams", lambda g: g < below)
-    rows = sets.select("id", "n", "early", low.alias("low"), F.filter("grams", lambda g: g >= below).alias("high"))
+    first order, where another set has them too. ``counted`` is the share of
+    n-grams that are ordered by how many sets have them."""
+    last = int(counted * 2**64) - 2**63 - 1
+    low = F.filter("grams", lambda g: g <= last)
+    rows = sets.select("id", "n", "early", low.alias("low"), F.filter("grams", lambda g: g > last).alias("high"))
     rows = rows.withColumn("n_low", F.size("low")).select(
         "id", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "gram")
     )
@@ -85,6 +88,13 @@ def index(sets: DataFrame, percent: int) -> DataFrame:
     return placed.select("id", "n", "early", place.alias("place"), "m.gram").where("place < early").drop("early")
 
 
+def by_members(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of n-grams that few sets share, and of those that many do."""
+    counts = entries.groupBy("gram").agg(F.count("*").alias("members"))
+    few = entries.join(counts.where(f"members between 2 and {SMALL_GROUP}"), "gram")
+    return few, entries.join(counts.where(f"members > {SMALL_GROUP}"), "gram")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets pass the other two orders and are similar."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -115,13 +125,13 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
 
     sets = real.join(copies, real["doc_id"] == copies["copy"], "left_anti").select(F.col("doc_id").alias("id"), "grams")
     sets = sets.withColumn("n", F.size("grams")).withColumn("early", first_places(F.col("n"), percent))
-    entries = written(index(sets, percent), "shared-grams")
-    counts = entries.groupBy("gram").agg(F.count("*").alias("members"))
-    small = entries.join(counts.where(f"members between 2 and {SMALL_GROUP}"), "gram")
+    few, many = by_members(written(index(sets, COUNTED), "shared-grams"))
+    crowded = sets.join(many.select("id").distinct(), "id", "left_semi")
+    few_again, large = by_members(written(index(crowded, 1.0), "recounted-grams"))
+    small = few.unionByName(few_again)
     left, right = (small.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "place"))) for s in "ab")
     can = most_shared(F.col("place_a"), F.col("place_b"), F.col("n_a"), F.col("n_b"), percent)
     pairs = left.join(right, "gram").where("id_a < id_b").where(can).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    large = entries.join(counts.where(f"members > {SMALL_GROUP}"), "gram")
     weight = large.groupBy("id").agg(F.sum("members").alias("weight"))
     large = written(large.drop("members").join(weight, "id"), "large-groups")
 
