@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+#: Ranges per group, or as many as the session has shuffle partitions.
+LEAST_RANGES = 64
 _SKETCH_ACCURACY = 10000
 
 
@@ -37,8 +38,9 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     return F.greatest(carried, local)
 
 
-def _with_ranges(df: DataFrame, group_cols: list[str], order_col: str, ranges: int) -> DataFrame:
+def _with_ranges(df: DataFrame, group_cols: list[str], order_col: str, ranges: int | None) -> DataFrame:
     """Add ``_range``: the index of the order-value range a row falls in."""
+    ranges = ranges or max(LEAST_RANGES, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / ranges for i in range(1, ranges)]
     sketch = F.percentile_approx(F.col(order_col), probs, _SKETCH_ACCURACY)
     if group_cols:
@@ -60,7 +62,7 @@ def running(
     order_cols: Sequence[str],
     specs: Sequence[tuple[str, str, str]],
     inclusive: bool = True,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add running aggregates to ``df``.
 
@@ -95,7 +97,7 @@ def running_totals(
     group_cols: Sequence[str],
     order_col: str,
     sum_cols: Sequence[str],
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum) and ``total_<c>`` for each ``c``."""
     return running(df, group_cols, [order_col], [(f"cum_{c}", "sum", c) for c in sum_cols], True, ranges).select(

@@ -68,11 +68,25 @@ class ModelRegistry:
             raise FileExistsError(f"model version {v} already exists at {d}")
         model.write().save(f"{d}/model")
         record = dict(info, version=v, saved_at=datetime.now(timezone.utc).isoformat())
-        out = self._fs.create(self._Path(f"{d}/{MARKER}"), False)
+        part = self._Path(f"{d}/{MARKER}.part")
+        out = self._fs.create(part, False)
         out.write(bytearray(json.dumps(record).encode("utf-8")))
         out.close()
+        self._fs.rename(part, self._Path(f"{d}/{MARKER}"))
         return SavedVersion(v, f"{d}/model", record)
 
+    def saved_by(self, run: str, batch_id: int) -> int | None:
+        """The committed version that a streaming run saved for a micro-batch.
+
+        A run saves its batches in order, so only its newest version can belong
+        to a batch that is processed again.
+        """
+        for v in reversed(self.versions()):
+            info = self.info(v)
+            if info.get("run") == run:
+                return v if info.get("batch_id") == batch_id else None
+        return None
+
     def load(self, version: int) -> PipelineModel:
         return PipelineModel.load(f"{self._dir(version)}/model")
 

@@ -10,7 +10,16 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.functions.codec import decode_json, encode_json, key_text, payload_text, reading_fields, to_utc_time
+from roomsense.functions.codec import (
+    decode_json,
+    decode_reading,
+    encode_json,
+    key_text,
+    once,
+    payload_text,
+    reading_fields,
+    to_utc_time,
+)
 from roomsense.operators import messages as msg
 from roomsense.operators.profile import SCHEMA_REPORT_TYPE, preview, schema_rows
 from roomsense.schema import ENVELOPE_SCHEMA, LABEL, LIVE_TOPIC, MEASUREMENTS, READING_SCHEMA, TRAIN_TOPIC
@@ -122,9 +131,14 @@ def assemble_features_split(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feats, rejects
 
 
-def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature arrays of valid live readings; invalid readings go to rejects."""
-    feats, _ = assemble_features_split(live_readings(spark, data_dir))
+def assemble_features(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Feature arrays of valid live readings. Invalid readings are written to
+    ``rejects_path`` (by default a new folder) with their raw key and value."""
+    raw = live_records(spark, data_dir).select("partition", "offset", "key", "value", once(decode_reading("value")).alias("_r"))
+    feats, rejects = assemble_features_split(raw.select("partition", "offset", "key", "value", *reading_fields("_r")))
+    rejects.select("partition", "offset", "key", "value").write.parquet(
+        rejects_path or f"{new_run_dir(spark, 'feature-rejects')}/rows"
+    )
     return feats
 
 

@@ -54,21 +54,23 @@ def _quote_regex(text: str) -> str:
 
 
 def bind_by_header(numbered: DataFrame) -> DataFrame:
-    """Turn numbered lines into history rows: file_name, line_no and the named
-    fields as text (null when the file lacks the column)."""
+    """Turn numbered lines into history rows: file_name, line_no, the whole line
+    and the named fields as text (null when the file lacks the column)."""
     first = numbered.where(F.col("line_no") == 0)
     # No header has more cells than this; surplus cells of other lines are not read.
     width = first.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     headers = first.select(
         "file_name", F.transform(_cells(F.col("value"), width), lambda c: F.trim(c)).alias("_header")
     )
-    data = numbered.where(F.col("line_no") > 0).select("file_name", "line_no", _cells(F.col("value"), width).alias("_cells"))
+    data = numbered.where(F.col("line_no") > 0).select(
+        "file_name", "line_no", F.col("value").alias("line"), _cells(F.col("value"), width).alias("_cells")
+    )
     joined = data.join(headers, "file_name")
     fields = []
     for name in EXTRA_FIELDS + HISTORY_TEXT_FIELDS:
         pos = F.array_position(F.col("_header"), name)
         fields.append(F.when(pos > 0, F.element_at(F.col("_cells"), pos.cast("int"))).alias(name))
-    return joined.select("file_name", "line_no", *fields)
+    return joined.select("file_name", "line_no", "line", *fields)
 
 
 def read_history_csv(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
@@ -77,7 +79,7 @@ def read_history_csv(spark: SparkSession, root: str, pattern: str = "*.csv") ->
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
         .select("value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
     )
-    return bind_by_header(with_line_numbers(lines, _as_uri_prefix(root)))
+    return bind_by_header(with_line_numbers(lines, _as_uri_prefix(root))).drop("line")
 
 
 def _as_uri_prefix(root: str) -> str:

@@ -16,13 +16,11 @@ Conventions shared by every job here:
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, key_text, reading_fields
 from roomsense.functions.scoring import LinearModel, newest_committed
@@ -335,27 +333,33 @@ ALERT_SCHEMA = (
     "sensor_key string, partition int, offset bigint, timestamp timestamp, "
     "new_state int, previous_state int, previous_timestamp timestamp"
 )
-_STATE_SCHEMA = "ts timestamp, partition int, offset bigint, state int"
-
-
-def _alert_function():
-    """The per-sensor state function (a closure, so workers need no import)."""
-
-    def alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(
-            ["timestamp", "partition", "offset"], kind="stable"
-        )
-        prev_ts, prev_p, prev_o, prev_state = state.get if state.exists else (None, None, None, None)
-        out_rows = []
-        for r in rows.itertuples(index=False):
-            if prev_state is not None and r.prediction != prev_state:
-                out_rows.append((key[0], r.partition, r.offset, r.timestamp, r.prediction, prev_state, prev_ts))
-            prev_ts, prev_p, prev_o, prev_state = r.timestamp, r.partition, r.offset, int(r.prediction)
-        state.update((prev_ts, prev_p, prev_o, prev_state))
-        yield pd.DataFrame(out_rows, columns=["sensor_key", "partition", "offset", "timestamp", "new_state",
-                                              "previous_state", "previous_timestamp"])
-
-    return alerts
+STATE_SCHEMA = "sensor_key string, partition int, offset bigint, timestamp timestamp, state int"
+TURN_SCHEMA = f"{STATE_SCHEMA}, before struct<state: int, timestamp: timestamp>"
+READING_ORDER = ("timestamp", "partition", "offset")
+
+
+def day_turns(states: DataFrame) -> DataFrame:
+    """Of each sensor and day, the first and last reading and every reading
+    whose state differs from the one before it, which is ``before``."""
+    day = Window.partitionBy("sensor_key", "day").orderBy(*READING_ORDER)
+    placed = states.withColumns({
+        "before": F.lag(F.struct("state", "timestamp")).over(day),
+        "_last": F.lead(F.lit(True)).over(day).isNull(),
+    })
+    return placed.where(F.col("before").isNull() | F.col("_last") | (F.col("state") != F.col("before.state"))).drop("_last")
+
+
+def current_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """All alerts as they stand after the last batch. A day's first reading is
+    compared with the sensor's last one of an earlier day."""
+    turns = read_sink(spark, run.sink("turns"), _schema(spark, f"{TURN_SCHEMA}, batch_id bigint, day int"))
+    newest = turns.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
+    earlier = F.lag(F.struct("state", "timestamp")).over(Window.partitionBy("sensor_key").orderBy(*READING_ORDER))
+    rows = turns.join(newest, ["day", "batch_id"]).withColumn("before", F.coalesce("before", earlier))
+    return rows.where(F.col("state") != F.col("before.state")).select(
+        "sensor_key", "partition", "offset", "timestamp", F.col("state").alias("new_state"),
+        F.col("before.state").alias("previous_state"), F.col("before.timestamp").alias("previous_timestamp"),
+    )
 
 
 def change_alerts(
@@ -363,22 +367,29 @@ def change_alerts(
     trigger: dict | None = None, max_per_trigger: int | None = None,
 ) -> DataFrame:
     """One alert whenever a sensor's predicted state differs from its previous
-    reading's. The last (time, position, state) of each sensor is kept in
-    Spark's state store across batches; readings within a batch are ordered
-    by (timestamp, partition, offset). A reading arriving after a later one
-    of its sensor has been processed is compared with that sensor's last
-    state; alerts already written are never retracted."""
+    reading's, in order of (timestamp, partition, offset).
+
+    Predicted states are kept by day. Each batch works out anew the days that
+    it brings readings for, so a late reading takes its place however late it
+    comes, alerts that it makes wrong disappear, and a busy sensor is split
+    into days. Other days are not read.
+    """
     readings = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
+    day = F.coalesce(F.floor(F.unix_seconds("timestamp") / 86400), F.lit(0)).cast("int")
     scored = readings.where(F.col("sensor_key").isNotNull() & is_valid_reading()).select(
-        "sensor_key", "partition", "offset", "timestamp", model.prediction().alias("prediction")
+        "sensor_key", "partition", "offset", "timestamp", model.prediction().alias("state"), day.alias("day")
     )
-    alerts = scored.groupBy("sensor_key").applyInPandasWithState(
-        _alert_function(), ALERT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    q = (alerts.writeStream.outputMode("append").format("parquet").option("path", run.sink("alerts"))
-         .option("checkpointLocation", run.checkpoint("alerts")).trigger(**(trigger or AVAILABLE_NOW)).start())
-    q.awaitTermination()
-    return read_sink(spark, run.sink("alerts"), _schema(spark, ALERT_SCHEMA))
+    states = run.sink("states")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        added = f"{states}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("day").parquet(added)
+        days = [r["day"] for r in spark.read.schema(f"{STATE_SCHEMA}, day int").parquet(added).select("day").distinct().collect()]
+        known = spark.read.schema(f"{STATE_SCHEMA}, batch_id bigint, day int").parquet(states)
+        write_batch(day_turns(known.where(F.col("day").isin(days)).drop("batch_id")), run.sink("turns"), batch_id)
+
+    run_batches(scored, handle, run.checkpoint("alerts"), trigger)
+    return current_alerts(spark, run)
 
 
 def _schema(spark: SparkSession, ddl: str):
@@ -407,10 +418,15 @@ def decoded_training(records: DataFrame) -> DataFrame:
     ).select("partition", "offset", "timestamp", *reading_fields("_r", True))
 
 
-def retrain_batch(spark: SparkSession, labeled: DataFrame, batch_id: int, registry: ModelRegistry) -> tuple:
+def retrain_batch(
+    spark: SparkSession, labeled: DataFrame, batch_id: int, registry: ModelRegistry, run: StreamRun
+) -> tuple:
     """Fit the logistic model on one batch's labeled rows (80/20 split by
     partition and offset), report auc and auc_hard, and save a new committed
-    version unless the batch is empty or holds one class only."""
+    version unless the batch is empty or holds one class only.
+
+    A batch processed again keeps the version it committed; a version left
+    half-written by a crash stays uncommitted and a new one is saved."""
     from roomsense.operators import classifiers as clf
     from roomsense.plans.learning import logistic_info
 
@@ -434,12 +450,10 @@ def retrain_batch(spark: SparkSession, labeled: DataFrame, batch_id: int, regist
     soft = auc_rows[0]["auc"] if auc_rows else None
     hard = auc_hard(tn, fp, fn, tp)
     log.info("batch %d: auc %s, auc_hard %s", batch_id, soft, hard)
-    existing = registry.versions(committed_only=False)
-    if batch_id in existing:
-        saved_version = batch_id  # a replayed batch: its version is already written
-    else:
-        saved_version = registry.save(model, logistic_info(model, n_train, {"auc": soft, "auc_hard": hard}),
-                                      version=batch_id).version
+    saved_version = registry.saved_by(run.root, batch_id)
+    if saved_version is None:
+        info = logistic_info(model, n_train, {"auc": soft, "auc_hard": hard})
+        saved_version = registry.save(model, info | {"run": run.root, "batch_id": batch_id}).version
     return (batch_id, n, n_train, tn + fp + fn + tp, soft, hard, saved_version, None)
 
 
@@ -448,13 +462,13 @@ def stream_retrain(
     trigger: dict | None = None, max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Refit the logistic model on each labeled training micro-batch and
-    publish each good fit as a new version (one directory per batch id)."""
+    publish each good fit as a new version."""
     records = stream_records(spark, source, [TRAIN_TOPIC], max_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         labeled = decoded_training(batch).where(is_labeled()).persist()
         try:
-            report = retrain_batch(spark, labeled, batch_id, registry)
+            report = retrain_batch(spark, labeled, batch_id, registry, run)
         finally:
             labeled.unpersist()
         write_batch(spark.createDataFrame([report], RETRAIN_SCHEMA), run.sink("retrain"), batch_id)
@@ -494,7 +508,7 @@ def train_and_store(
         try:
             if labeled.isEmpty():
                 return
-            report = retrain_batch(spark, labeled, batch_id, registry)
+            report = retrain_batch(spark, labeled, batch_id, registry, run)
             write_batch(spark.createDataFrame([report], RETRAIN_SCHEMA), run.sink("retrain"), batch_id)
             plan_path = f"{run.sink('plans')}/batch_id={batch_id}"
             try:
@@ -539,8 +553,9 @@ def history_landing(
     Files are read as text lines (fixed handling, no schema inference), each
     file's own header binds fields by name, and lines are numbered within
     their file. Usable lines (five numeric measurements) become typed rows;
-    the rest go to a quarantine. A line already stored by an earlier batch
-    (a file delivered again) is not written twice.
+    the rest go to a quarantine with their text. A file delivered again comes
+    in a folder ``delivery=<n>`` of its own; a line that an earlier delivery
+    stored already is not written twice.
     """
     reader = spark.readStream.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -553,7 +568,8 @@ def history_landing(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = bind_by_header(with_line_numbers(batch, prefix))
-        t = typed(with_event_time(rows), keep=("file_name", "line_no", "sensor", "event_time"))
+        rows = rows.withColumn("file_name", F.regexp_replace("file_name", "^delivery=[^/]+/", ""))
+        t = typed(with_event_time(rows), keep=("file_name", "line_no", "sensor", "event_time", "line"))
         usable = t.where("measurements_ok").dropDuplicates(["file_name", "line_no"]).select(*LANDED_COLUMNS)
         try:
             earlier = spark.read.parquet(rows_sink).where(F.col("batch_id") != batch_id).select("file_name", "line_no")
@@ -562,7 +578,7 @@ def history_landing(
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
         write_batch(usable, rows_sink, batch_id)
-        write_batch(t.where(~F.col("measurements_ok")).select("file_name", "line_no", "bad_cells"),
+        write_batch(t.where(~F.col("measurements_ok")).select("file_name", "line_no", "line", "bad_cells"),
                     run.sink("quarantine"), batch_id)
 
     run_batches(lines, handle, run.checkpoint("landing"), trigger)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
@@ -10,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from roomsense.functions.scoring import LinearModel
+from roomsense.operators.registry import ModelRegistry
+from roomsense.plans import topics
 from roomsense.sources.topics import TopicSource
 from roomsense.streaming import jobs
 
@@ -112,3 +115,67 @@ def test_stream_clean_runs_the_chain_per_batch(spark, scratch_dir):
     kept = jobs.stream_clean(spark, TopicSource(path=src_dir), run, max_per_trigger=1)
     assert sorted(r.offset for r in kept.collect()) == [0, 1, 2, 3, 4, 100, 101, 102, 103, 104]
     assert kept.where(F.col("Light") == 500).count() == 0
+
+
+def test_alerts_do_not_depend_on_batches_or_lateness(spark, scratch_dir):
+    rng = random.Random(5)
+    # Made-up readings of two sensors over three days; every fifth shares its time with another.
+    rows = [(f"occ-{i % 2}".encode(), payload(rng.choice([0.0, 500.0])), i % 3, i, rng.randrange(0, 4320, 5)) for i in range(120)]
+    expected, last = set(), {}
+    for key, value, partition, offset, minute in sorted(rows, key=lambda r: (r[4], r[2], r[3])):
+        state = int(json.loads(value)["Light"] > 100)
+        if key in last and last[key][0] != state:
+            expected.add((key.decode(), partition, offset, state, *last[key]))
+        last[key] = (state, minute)
+    model = LinearModel.from_row(model_table(spark, [(1, 0, True)]).collect()[0])
+    src_dir = os.path.join(scratch_dir, "topic")
+    run = jobs.StreamRun(os.path.join(scratch_dir, "run"))
+    write_batches(src_dir, [rows[:50], rows[50:90]])
+    jobs.change_alerts(spark, TopicSource(path=src_dir), model, run, max_per_trigger=1)
+    write_batches(src_dir, [rows[90:]], first=2)
+    alerts = jobs.change_alerts(spark, TopicSource(path=src_dir), model, run, max_per_trigger=1)
+    minute = ((F.unix_seconds("previous_timestamp") - int(T0.timestamp())) / 60).cast("int").alias("minute")
+    got = [tuple(r) for r in alerts.select("sensor_key", "partition", "offset", "new_state", "previous_state", minute).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_each_batch_commits_one_model_whatever_happened_before(spark, scratch_dir):
+    rows = [(0, i, T0, 21.0 + i % 3, 25.0, 400.0 * (i % 2) + i, 500.0, 0.004, i % 2) for i in range(40)]
+    schema = "partition int, offset long, timestamp timestamp, " + ", ".join(f"{m} float" for m in MEAS) + ", Occupancy int"
+    labeled = spark.createDataFrame(rows, schema)
+    registry = ModelRegistry(spark, os.path.join(scratch_dir, "models"))
+    os.makedirs(os.path.join(scratch_dir, "models", "v000000000001", "model"))  # a save that broke off
+    runs = [jobs.StreamRun(os.path.join(scratch_dir, name)) for name in ("one", "two")]
+    version = lambda df, run: jobs.retrain_batch(spark, df, 0, registry, run)[-2:]
+    assert version(labeled, runs[0]) == (2, None)
+    assert version(labeled, runs[0]) == (2, None)
+    assert version(labeled, runs[1]) == (3, None)
+    assert version(labeled.limit(0), runs[1]) == (None, "empty")
+    assert version(labeled.where("Occupancy = 1"), runs[1]) == (None, "one class")
+    assert registry.versions() == [2, 3]
+
+
+def test_file_delivered_again_adds_only_missing_lines(spark, scratch_dir):
+    # Made-up files: the second delivery mends the second line.
+    head = "date,Temperature,Humidity,Light,CO2,HumidityRatio,Occupancy,sensor\n"
+    good, bad = "2025-03-03 00:00:00,21,25,0,500,0.004,0,s\n", "2025-03-03 00:01:00,#ERR,25,0,500,0.004,0,s\n"
+    for delivery, lines in ((1, good + bad), (2, good + good)):
+        folder = os.path.join(scratch_dir, "landing", f"delivery={delivery}", "room")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "a.csv"), "w") as out:
+            out.write(head + lines)
+    run = jobs.StreamRun(os.path.join(scratch_dir, "run"))
+    rows = jobs.history_landing(spark, os.path.join(scratch_dir, "landing"), run, max_files_per_trigger=1).collect()
+    assert sorted((r.file_name, r.line_no) for r in rows) == [("room/a.csv", 1), ("room/a.csv", 2)]
+    assert [r.line for r in spark.read.parquet(run.sink("quarantine")).collect()] == [bad.strip()]
+
+
+def test_invalid_readings_are_kept_raw(spark, scratch_dir):
+    rows = [(b"occ-1", payload(3.0), 0, 0, 0), (b"occ-1", b"{bad", 0, 1, 1), (None, payload(None), 0, 2, 2)]
+    write_batches(scratch_dir, [rows])
+    os.rename(os.path.join(scratch_dir, "batch-000.parquet"), os.path.join(scratch_dir, "topic_records.parquet"))
+    rejects = os.path.join(scratch_dir, "rejects")
+    features = topics.assemble_features(spark, scratch_dir, rejects).collect()
+    assert [(r.offset, r.features[2]) for r in features] == [(0, 3.0)]
+    kept = spark.read.parquet(rejects).orderBy("offset").collect()
+    assert [(r.offset, bytes(r.value)) for r in kept] == [(1, b"{bad"), (2, payload(None))]
