@@ -7,15 +7,16 @@ that its predecessors end with. A context knows the chances of its frequent
 successors; what they leave over goes to all other words in proportion to the
 chances that the shorter context gives them, down to the smoothed word counts.
 
-The least frequency is a share of all tokens, so there can't be more entries
-than its inverse, and the tree can be sent to every task however large the
-corpus is. The counts of all other words stay in a distributed table.
+The logarithm of a text's chance is a sum over its words, pairs and triples:
+each adds what it changes against the shorter context, and as a context the
+factor for its other successors. So the tree is one distributed table with a
+number for each of them, and texts look theirs up by a join. The most frequent
+entries are sent to every task, which spares the join most of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,15 @@ from pyspark.sql import functions as F
 from roomsense.llm.tables import words, written
 from roomsense.sources.tables import read_table
 
-#: A word, or context and successor, needs this share of all tokens, and LEAST
-#: occurrences. So each of the three tables has at most 2**18 entries.
-LEAST_SHARE = 2.0**-18
+#: Occurrences that a context, or a context with its successor, needs.
 LEAST = 8
+#: Entries with this share of all tokens are sent to every task: at most 2**18
+#: words, pairs and triples each. All others are joined.
+SENT_SHARE = 2.0**-18
 #: Log-likelihood (nats) that a context must gain on the training texts.
 LEAST_GAIN = 8.0
+#: Places of a key filter, a power of two.
+FILTER_BITS = 2**27
 HELD_OUT_FOLD, FOLDS = 1, 5
 
 
@@ -40,41 +44,22 @@ def tokens(docs: DataFrame, held_out: Column) -> DataFrame:
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), hashes.alias("tokens"))
 
 
-class SuffixTree(NamedTuple):
-    """Sorted keys with natural logarithms of chances. A word's number is its
-    place in ``hashes``; a pair's key is first * len(hashes) + second, and a
-    triple's is the pair's place in ``pairs`` * len(hashes) + third."""
-
-    hashes: np.ndarray
-    base: np.ndarray  # of each frequent word, without context
-    pairs: np.ndarray
-    after_word: np.ndarray  # of the second word after the first; nan if not kept
-    rest_word: np.ndarray  # factor for other words after each word
-    triples: np.ndarray
-    after_pair: np.ndarray
-    rest_pair: np.ndarray
-
-
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Places of keys, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
+def hashed(keys: np.ndarray) -> np.ndarray:
+    """The same as Spark's xxhash64 of each number."""
+    one, two, three, four, five = (
+        np.uint64(x) for x in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+    )
+    turned = lambda x, n: (x << np.uint64(n)) | (x >> np.uint64(64 - n))
+    x = (five + np.uint64(42 + 8)) ^ (turned(keys.view(np.uint64) * two, 31) * one)
+    x = turned(x, 27) * one + four
+    x = (x ^ (x >> np.uint64(33))) * two
+    x = (x ^ (x >> np.uint64(29))) * three
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def chained(tree: SuffixTree, flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, and for each token the places of the pair and the triple
-    that end with it; -1 where there is none. ``first`` marks texts' starts."""
-    size = len(tree.hashes)
-    word = find(tree.hashes, flat)
-    before = np.where(first, -1, np.roll(word, 1))
-    ok = (word >= 0) & (before >= 0)
-    pair = np.where(ok, find(tree.pairs, before * size + word), -1)
-    pair_before = np.where(first, -1, np.roll(pair, 1))
-    ok = (word >= 0) & (pair_before >= 0)
-    triple = np.where(ok, find(tree.triples, pair_before * size + word), -1)
-    return word, pair, triple
+def joined_key(context: Column, suffix: Column) -> Column:
+    """Key of a pair by its two words, or of a triple by its two pairs."""
+    return F.xxhash64(context).bitwiseXOR(suffix)
 
 
 def flattened(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,89 +71,98 @@ def flattened(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return flat, first, starts
 
 
-def count_successors(training: DataFrame, tree: SuffixTree, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts of the frequent pairs, or once the tree has pairs, of
-    the frequent triples. Counted in each task first."""
-    size, pairs_known = len(tree.hashes), len(tree.pairs) > 0
+def runs(flat: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the words, pairs and triples that end at each token, with marks
+    at those that lie within one text."""
+    pairs = np.roll(hashed(flat), 1) ^ flat
+    triples = np.roll(hashed(pairs), 1) ^ pairs
+    return [(flat, np.ones(len(flat), bool)), (pairs, ~first), (triples, ~(first | np.roll(first, 1)))]
+
+
+def key_filter(table: DataFrame) -> np.ndarray:
+    """A bit for each place that a key of the table falls on. Its size is
+    fixed; with very many keys it lets more others pass, but never stops one
+    of the table."""
+    place = F.shiftright(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)), 6)
+    bits = table.groupBy(place.alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63L as int)))").alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 64, np.int64)
+    out[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    return out.view(np.uint64)
+
+
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & (FILTER_BITS - 1)
+    return (bits[place >> 6] >> (place & 63).view(np.uint64)) & np.uint64(1) != 0
+
+
+def count_runs(training: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
+    """(context, suffix, n) of the frequent pairs or triples, as size says, by
+    the keys of the two runs with one word less. Counted in each batch first,
+    without those that hold a rare shorter run."""
+    frequent = key_filter(shorter.where(F.col("n") >= LEAST))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             flat, first, _ = flattened(batch.column("tokens"))
-            word, pair, _ = chained(tree, flat, first)
-            before = np.where(first, -1, np.roll(pair if pairs_known else word, 1))
-            ok = (word >= 0) & (before >= 0)
-            keys, n = np.unique(before[ok] * size + word[ok], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], names=["key", "n"])
-
-    counted = training.select("tokens").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    rows = counted.where(F.col("n") >= least).toPandas().sort_values("key")
-    return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)
-
-
-def keep_contexts(context: np.ndarray, seen: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log chances of the successors in their contexts, and each context's log
-    factor for other words. Entries are ordered by context; ``seen`` has the
-    count of every context, ``shorter`` the successors' log chances in the
-    shorter context. Contexts that gain too little are nan, with factor 0."""
-    chance = n / (seen[context] + 1)
-    total = lambda values: np.bincount(context, values, minlength=len(seen))
-    left, left_shorter = 1 - total(chance), np.maximum(1 - total(np.exp(shorter)), 1e-12)
-    rest = np.log(np.maximum(left, 1e-12)) - np.log(left_shorter)
-    gain = seen * (total(chance * (np.log(chance) - shorter)) + left * rest)
-    kept = gain >= LEAST_GAIN
-    return np.where(kept[context], np.log(chance), np.nan), np.where(kept, rest, 0.0)
-
-
-def fit(training: DataFrame, counts: DataFrame, total: int, distinct: int) -> SuffixTree:
-    """Grows the tree by word pairs, then by triples."""
-    least = max(LEAST, total * LEAST_SHARE)
-    frequent = counts.where(F.col("n") >= least).toPandas().sort_values("token")
-    hashes, n = frequent["token"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64)
-    none, keys = np.zeros(0), np.zeros(0, np.int64)
-    base = np.log((n + 0.5) / (total + 0.5 * (distinct + 1)))
-    tree = SuffixTree(hashes, base, keys, none, np.zeros(len(hashes)), keys, none, none)
-    if not len(hashes):
-        return tree
-    pairs, n_pairs = count_successors(training, tree, least)
-    second = pairs % len(hashes)
-    after_word, rest_word = keep_contexts(pairs // len(hashes), n, n_pairs, base[second])
-    tree = tree._replace(pairs=pairs, after_word=after_word, rest_word=rest_word, rest_pair=np.zeros(len(pairs)))
-    if not len(pairs):
-        return tree
-    triples, n_triples = count_successors(training, tree, least)
-    context, third = triples // len(hashes), triples % len(hashes)
-    shorter = in_word_context(tree, second[context], third, find(pairs, second[context] * len(hashes) + third))
-    after_pair, rest_pair = keep_contexts(context, n_pairs, n_triples, shorter)
-    return tree._replace(triples=triples, after_pair=after_pair, rest_pair=rest_pair)
-
-
-def in_word_context(tree: SuffixTree, before: np.ndarray, word: np.ndarray, pair: np.ndarray) -> np.ndarray:
-    """Log chances after one word. Words outside the tree count 0 here, as
-    their own chance is added later."""
-    own = np.where(word >= 0, tree.base[word], 0.0)
-    backed_off = own + np.where(before >= 0, tree.rest_word[before], 0.0)
-    if not len(tree.pairs):
-        return backed_off
-    known = np.where(pair >= 0, tree.after_word[pair], np.nan)
-    return np.where(np.isnan(known), backed_off, known)
-
-
-def score_batch(tree: SuffixTree, flat: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers, and log chances in the longest contexts."""
-    word, pair, triple = chained(tree, flat, first)
-    if not len(tree.hashes):
-        return word, np.zeros(len(flat))
-    before = np.where(first, -1, np.roll(word, 1))
-    chance = in_word_context(tree, before, word, pair)
-    if len(tree.pairs):
-        pair_before = np.where(first, -1, np.roll(pair, 1))
-        chance = chance + np.where(pair_before >= 0, tree.rest_pair[pair_before], 0.0)
-    if len(tree.triples):
-        known = np.where(triple >= 0, tree.after_pair[triple], np.nan)
-        chance = np.where(np.isnan(known), chance, known)
-    return word, chance
+            found = runs(flat, first)
+            parts, (keys, within) = found[size - 2][0], found[size - 1]
+            known = may_hold(frequent, parts)
+            at = np.flatnonzero(within & known & np.roll(known, 1))
+            _, place, n = np.unique(keys[at], return_index=True, return_counts=True)
+            at = at[place]
+            yield pa.RecordBatch.from_arrays([pa.array(parts[at - 1]), pa.array(parts[at]), pa.array(n, pa.int64())], names=["context", "suffix", "n"])
+
+    counted = training.select("tokens").mapInArrow(run, "context long, suffix long, n long")
+    return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+
+
+def grow(counted: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Tests each context's successors against the shorter context.
+
+    ``shorter`` has (key, n, chance) of the runs with one word less. Gives the
+    same for the counted ones, with what each adds to its text's log chance,
+    and (key, n, value) of the contexts kept, with their log factor for other
+    words.
+    """
+    suffixes = shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("shorter"))
+    entries = written(counted.join(suffixes, "suffix"), "successors")
+    sums = entries.groupBy(F.col("context").alias("key")).agg(
+        F.sum("n").alias("followed"),
+        F.sum(F.col("n") * (F.log("n") - F.col("shorter"))).alias("gained"),
+        F.sum(F.exp("shorter")).alias("expected"),
+    )
+    whole = F.col("n") + 1
+    left = 1 - F.col("followed") / whole
+    rest = F.log(F.greatest(left, F.lit(1e-12))) - F.log(F.greatest(1 - F.col("expected"), F.lit(1e-12)))
+    gain = F.col("n") * ((F.col("gained") - F.col("followed") * F.log(whole)) / whole + left * F.col("value"))
+    judged = sums.join(shorter.select("key", "n"), "key").withColumn("value", rest)
+    contexts = written(judged.where(gain >= LEAST_GAIN).select("key", "n", "value"), "contexts")
+    kept = contexts.select(F.col("key").alias("context"), F.log(F.col("n") + 1).alias("seen"), F.col("value").alias("rest"))
+    own = F.log("n") - F.col("seen")
+    longer = entries.join(kept, "context", "left").select(
+        joined_key(F.col("context"), F.col("suffix")).alias("key"),
+        "n",
+        F.coalesce(own, "shorter").alias("chance"),
+        F.coalesce(own - F.col("shorter") - F.col("rest"), F.lit(0.0)).alias("value"),
+    )
+    return written(longer, "word-runs"), contexts
+
+
+def fit(training: DataFrame, counts: DataFrame, whole: float) -> DataFrame:
+    """(key, n, known, base, value) of all words, and of the pairs and triples
+    that matter: 1 for words, their log chance by word counts, and what each
+    adds to its text's log chance."""
+    base = F.log((F.col("n") + 0.5) / whole)
+    single = counts.select(F.col("token").alias("key"), "n", base.alias("chance"))
+    pairs, words_kept = grow(count_runs(training, single, 2), single)
+    triples, pairs_kept = grow(count_runs(training, pairs, 3), pairs)
+    parts = single.select("key", "n", F.lit(1).alias("known"), F.col("chance").alias("base"), F.col("chance").alias("value"))
+    for part in (pairs, words_kept, triples, pairs_kept):
+        parts = parts.union(part.where("value != 0").select("key", "n", F.lit(0), F.lit(0.0), "value"))
+    summed = parts.groupBy("key").agg(F.max("n").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("value").alias("value"))
+    return written(summed, "suffix-tree")
 
 
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -183,50 +177,60 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     training = rows.where("not held_out")
     counts = written(training.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")), "word-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    tree = fit(training, counts, total, distinct)
     whole = total + 0.5 * (distinct + 1)
+    tree = fit(training, counts, whole)
+    often = F.col("n") >= max(LEAST, total * SENT_SHARE)
+    sent = tree.where(often).toArrow().sort_by("key")
+    sent_keys, *sent_values = (sent[c].to_numpy() for c in ("key", "known", "base", "value"))
+    held = key_filter(tree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             flat, first, starts = flattened(batch.column("tokens"))
-            word, chance = score_batch(tree, flat, first)
-            known = word >= 0
-            base = np.where(known, tree.base[word], 0.0) if len(tree.base) else np.zeros(len(flat))
-            rare = np.add.reduceat(~known, starts, dtype=np.int64)
-            others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)), pa.int32()), pa.array(flat[~known], pa.int64()))
+            text = np.cumsum(first) - 1
+            sums, others = np.zeros((3, len(starts))), []
+            for keys, within in runs(flat, first):
+                at = np.flatnonzero(within & may_hold(held, keys))
+                place = np.searchsorted(sent_keys, keys[at])
+                here = np.append(sent_keys, 0)[place] == keys[at]
+                here &= place < len(sent_keys)
+                for total_of, values in zip(sums, sent_values, strict=True):
+                    total_of += np.bincount(text[at[here]], values[place[here]], len(starts))
+                others.append((text[at[~here]], keys[at[~here]]))
+            owner, keys = (np.concatenate(x) for x in zip(*others, strict=True))
+            ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(starts))))
+            joined = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(owner, kind="stable")], pa.int64()))
             sizes = np.diff(np.append(starts, len(flat)))
-            sums = [np.add.reduceat(x, starts) / np.log(10) for x in (base, chance)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), pa.array(sizes - rare), *map(pa.array, sums), others],
-                names=["row", "doc_id", "held_out", "n_tokens", "n_frequent", "base", "model", "others"],
+                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(sizes), *map(pa.array, sums), joined],
+                names=["row", "doc_id", "held_out", "n_tokens", "known", "base", "value", "others"],
             )
 
     kind = dict(docs.dtypes)["doc_id"]
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     scored = written(
-        numbered.mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_frequent long, base double, model double, others array<long>"),
+        numbered.mapInArrow(run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, known double, base double, value double, others array<long>"),
         "scored",
     )
-    rare = counts.where(F.col("n") < max(LEAST, total * LEAST_SHARE))
-    unseen = F.log10(F.lit(0.5 / whole))
+    sums = ("known", "base", "value")
     found = (
-        scored.select("row", F.explode("others").alias("token"))
-        .join(rare, "token")
+        scored.select("row", F.explode("others").alias("key"))
+        .join(tree.where(~often), "key")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10((F.col("n") + 0.5) / whole)).alias("rare"))
+        .agg(*(F.sum(c).alias(f"joined_{c}") for c in sums))
     )
-    n_rare = F.coalesce("n_rare", F.lit(0))
-    tail = F.coalesce("rare", F.lit(0.0)) + (F.col("n_tokens") - F.col("n_frequent") - n_rare) * unseen
+    known, base, value = (F.col(c) + F.coalesce(f"joined_{c}", F.lit(0.0)) for c in sums)
+    unseen = (F.col("n_tokens") - known) * float(np.log(0.5 / whole))
     return scored.drop("others").join(found, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_frequent") + n_rare).alias("n_known"),
+        known.cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + tail).alias("base_score"),
-        (F.col("model") + tail).alias("score"),
+        ((base + unseen) / float(np.log(10))).alias("base_score"),
+        ((value + unseen) / float(np.log(10))).alias("score"),
     )
 
 

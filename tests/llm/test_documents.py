@@ -156,6 +156,19 @@ def test_suffix_tree_chances_sum_to_one(documents):
         assert all(s < 0 for s in got.values())
 
 
+def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(documents, monkeypatch):
+    """Scores are the same whether entries are sent to the tasks or joined."""
+    rng = random.Random(12)
+    rows = [(i, sentence(rng, 50) + " left right left up" * (i % 3 == 0), "s") for i in range(90)] + [(1000, "left right left up", "s")]
+    scores = []
+    for share in (suffix_tree_model.SENT_SHARE, 0.02, 1.0):
+        monkeypatch.setattr(suffix_tree_model, "SENT_SHARE", share)
+        scores.append({r.doc_id: r for r in suffix_tree_model.score(documents(rows), F.col("doc_id") >= 1000).collect()})
+    for other in scores[1:]:
+        assert {i: r.score for i, r in other.items()} == pytest.approx({i: r.score for i, r in scores[0].items()})
+    assert scores[2][1000].score > scores[2][1000].base_score + 2
+
+
 def test_anchor_places_do_not_depend_on_context(documents):
     rng = random.Random(9)
     passage = sentence(rng, 60, 9999)
