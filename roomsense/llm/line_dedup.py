@@ -3,8 +3,11 @@
 Two lines are one word edit apart if taking one word out of either, at the same
 place, leaves the same words, or if taking one out of the longer leaves the
 shorter. So each line sends out hashes of all its variants with one word less,
-marked with the place; equal hashes bring near lines together, and the earliest
-line of each meeting stays. Lines are ordered by doc_id and line number.
+with and without the place. Lines that meet with a place are all near each
+other, and each is compared with the earliest. Those that meet without one are
+near the whole line among them, but not always each other: they are compared
+with the whole line, and that with the earliest of them. Lines are ordered by
+doc_id and line number.
 
 Near lines share their first or their last half. Only lines that share a half
 with another send out variants, so lines without a near one cost little.
@@ -26,6 +29,11 @@ from roomsense.sources.tables import read_table
 LEAST_WORDS = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
+#: What a key stands for: the line itself, or the line without one word, at any
+#: place or at a certain one.
+WHOLE, SHORTENED, PLACED = 0, 1, 2
+#: Keys that a task hands over at once.
+KEYS_AT_ONCE = 2**19
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -58,19 +66,43 @@ def variants(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def emitted(near: DataFrame) -> DataFrame:
-    """(key, hash, at) for each line and variant. Equal keys mean lines at most
-    one edit apart: the key holds the place of the word taken out, or marks
-    that one of the lines is whole."""
+    """(key, kind, hash, doc_id, line) for each line and variant."""
+
+    def frame(batch: pd.DataFrame, keys: list[np.ndarray], end: int) -> pd.DataFrame:
+        sizes = np.array([len(k) for k in keys])
+        kinds = [np.repeat(np.array([WHOLE, SHORTENED, PLACED], np.int8), [1, n // 2, n // 2]) for n in sizes]
+        owners = batch.iloc[end - len(keys) : end]
+        columns = {c: np.repeat(owners[c].to_numpy(), sizes) for c in ("hash", "doc_id", "line")}
+        return pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "kind": np.concatenate(kinds)} | columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for h, first, tokens in zip(batch["hash"], batch["first"], batch["tokens"], strict=True):
+            keys, held = [], 0
+            for end, tokens in enumerate(batch["tokens"], 1):
                 whole, less = variants(np.asarray(tokens, np.int64))
                 place = (np.arange(len(less), dtype=np.uint64) + np.uint64(1)) * np.uint64(0xA0761D6478BD642F)
-                keys = np.concatenate([[whole], less, less ^ place]).view(np.int64)
-                yield pd.DataFrame({"key": keys, "hash": h, "doc_id": first["doc_id"], "line": first["line"]})
-
-    return near.select("hash", "first", "tokens").mapInPandas(run, "key long, hash long, doc_id long, line int")
+                keys.append(np.concatenate([[whole], less, less ^ place]))
+                held += len(keys[-1])
+                if held >= KEYS_AT_ONCE or end == len(batch):
+                    yield frame(batch, keys, end)
+                    keys, held = [], 0
+
+    return near.select("hash", "first.doc_id", "first.line", "tokens").mapInPandas(run, "key long, kind byte, hash long, doc_id long, line int")
+
+
+def near_pairs(sent: DataFrame) -> DataFrame:
+    """(hash, kept): lines with an earlier one that they are near to."""
+    own = F.struct("doc_id", "line", "hash")
+    whole = F.col("kind") == WHOLE
+    met = sent.groupBy("key").agg(
+        F.min(F.when(whole, own)).alias("whole"),
+        F.min(F.when(~whole, own)).alias("less"),
+        F.max(F.when(F.col("kind") == PLACED, F.col("hash"))).alias("high"),
+        F.min(F.when(F.col("kind") == PLACED, F.col("hash"))).alias("low"),
+    )
+    met = met.where("(whole is not null and less is not null) or low != high")
+    kept = F.when(F.col("kind") == SHORTENED, F.col("whole")).otherwise(F.col("less"))
+    return sent.join(met, "key").withColumn("kept", kept).where(F.col("kept") < own).select("hash", F.col("kept.hash").alias("kept")).distinct()
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -101,8 +133,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     held = alike.select("first.doc_id", "first.line", F.col("hash"), "first")
     near = written(source.drop("hash").join(held, ["doc_id", "line"]).select("hash", "first", "tokens").dropDuplicates(["hash"]), "near-lines")
     sent = written(emitted(near), "line-variants")
-    earliest = sent.groupBy("key").agg(F.min(F.struct("doc_id", "line", "hash")).alias("kept"), F.max("hash").alias("high"), F.min("hash").alias("low"))
-    pairs = sent.join(earliest.where("low != high"), "key").where("hash != kept.hash").select("hash", F.col("kept.hash").alias("kept")).distinct()
+    pairs = near_pairs(sent)
     tokens = near.select("hash", "tokens")
     checked = pairs.join(tokens, "hash").join(tokens.select(F.col("hash").alias("kept"), F.col("tokens").alias("kept_tokens")), "kept")
     checked = checked.where(F.greatest(F.size("tokens"), F.size("kept_tokens")) >= least_words)

@@ -58,11 +58,23 @@ def one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
 
 
+def reworded(rng, text):
+    """One word replaced, added or left out."""
+    w = text.split(" ")
+    at = rng.randrange(len(w))
+    w[at : at + rng.randrange(2)] = [f"new{rng.randrange(3)}"] * rng.randrange(2)
+    return " ".join(w)
+
+
 def test_repeated_lines_equal_brute_force(documents):
     rng = random.Random(3)
     bases = [sentence(rng, n) for n in (3, 7, 8, 9, 12, 30)]
     texts = ["\n".join(changed(rng, rng.choice(bases), rng.randrange(3)) for _ in range(4)) + "\n" + sentence(rng, 9) for _ in range(25)]
     texts += [None, "", "\n\n", bases[4].rsplit(" ", 1)[0]]
+    texts += ["a b X c d e f g h i\na b c d e f g h i\na b c d e f Y g h i"]
+    for n in (6, 7, 8, 9, 20):
+        base = sentence(rng, n)
+        texts += [reworded(rng, base) for _ in range(12)] + [base] + [reworded(rng, reworded(rng, base)) for _ in range(12)]
     rows = [(i, t, "s") for i, t in enumerate(texts)]
     all_lines = [((i, k), tuple(x.split())) for i, t, _ in rows for k, x in enumerate((t or "").split("\n")) if x.split()]
     expected = {
