@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roomsense.llm.tables import let
 from roomsense.sources.tables import read_table
 
-#: Sentences by identifier, as normalised() leaves them.
+#: Sentences by identifier, as cutting at ENDS and normalised() leave them.
 SENTENCES = {
     "apache-notice": "licensed under the apache license version 2 0",
     "apache-may-not-use": "you may not use this file except in compliance with the license",
@@ -37,7 +37,11 @@ SENTENCES = {
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl3-licensed": "licensed under the gnu general public license version 3",
-    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-or-later": "either version 3 of the license or at your option any later version",
+    "gpl2-or-later": "either version 2 of the license or at your option any later version",
+    "gpl3-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-free-software": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free-software": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -57,8 +61,8 @@ RULES = {
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "ISC": [["isc-grant"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl3-licensed"], ["gpl-free-software"]],
-    "GPL-2.0-or-later": [["gpl2-free-software"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl3-licensed"], ["gpl-free-software"], ["gpl3-redistribute"], ["gpl-redistribute", "gpl3-or-later"]],
+    "GPL-2.0-or-later": [["gpl2-free-software"], ["gpl2-redistribute"], ["gpl-redistribute", "gpl2-or-later"]],
     "MPL-2.0": [["mpl-notice"]],
     "CC-BY-NC-4.0": [["cc-by-nc-notice"], ["cc-by-nc-work"]],
     "CC-BY-4.0": [["cc-by-notice"], ["cc-by-work"]],
@@ -69,7 +73,10 @@ RULES = {
 GIVES_WAY = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Every sentence holds one of these, so other texts need no cutting.
 TELLING = "(?i)licen[sc]e|permission|permitted|redistribut|warrant|copyright|public domain"
-ENDS = r"[.;:!?]+[)\"'”]*(?=\s)"
+#: Marks that end a sentence; the full stop of "v. 2.0" does not.
+ENDS = r"(?<!\b[vV](?=\.\s{1,9}\d))[.;:!?]+[)\"'”]*(?=\s)"
+#: A line without words, maybe with a comment leader.
+PARAGRAPHS = r"\n[^\p{L}\p{N}\n]*\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -81,9 +88,10 @@ def normalised(sentence: Column) -> Column:
 
 def identifiers(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order, separated by
-    blanks. Sentences may run over line ends, as in wrapped licence texts, or
-    end with their line, as notices do; both readings are given, first the one
-    by lines, with a bar between them."""
+    blanks. Sentences may end with their line, as notices do, or run over line
+    ends, as in wrapped licence texts, and there also over empty lines, or
+    begin after one, as below a holder's name. These three readings are given,
+    with bars between them."""
     ids = {s: i for i, s in SENTENCES.items()}
     named = F.create_map(*(F.lit(x) for pair in ids.items() for x in pair))
 
@@ -91,7 +99,7 @@ def identifiers(text: Column) -> Column:
         known = F.filter(F.transform(F.split(text, pattern), normalised), lambda s: s.isin(*ids))
         return F.array_join(F.transform(known, lambda s: named[s]), " ")
 
-    return F.concat(F.lit(" "), found(rf"{ENDS}|[\r\n]+"), F.lit(" | "), found(ENDS), F.lit(" "))
+    return F.concat(F.lit(" "), found(rf"{ENDS}|[\r\n]+"), F.lit(" | "), found(ENDS), F.lit(" | "), found(f"{ENDS}|{PARAGRAPHS}"), F.lit(" "))
 
 
 def matches(found: Column, rule: list[str]) -> Column:

@@ -124,6 +124,84 @@ def test_licenses(documents):
         assert re.search(licenses.TELLING, text)
 
 
+GPL = """    This program is free software{0} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{1} either version {2} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+#: The licences' own notices, with made-up holders.
+NOTICES = [
+    ("GPL-3.0", GPL.format(":", ",", 3)),
+    ("GPL-2.0-or-later", GPL.format(";", ";", 2)),
+    ("GPL-2.0-or-later", GPL.format(":", ",", 2)),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""),
+    ("Apache-2.0", """   Copyright 2020 A. Holder
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software
+   distributed under the License is distributed on an "AS IS" BASIS,
+   WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+"""),
+    ("MIT", """Copyright (c) 2020 A. Holder
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""),
+    ("ISC", """Copyright (c) 2020, A. Holder
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons\nAttribution-NonCommercial 4.0 International License.\n"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons\nAttribution 4.0 International License.\n"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.\n"),
+    ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0.\n"),
+]
+
+
+def test_licenses_by_their_own_notices(documents):
+    assert {name for name, _ in NOTICES} == set(licenses.RULES)
+    docs = documents([(i, text, "s") for i, (_, text) in enumerate(NOTICES)])
+    assert {r.doc_id: r.licenses for r in licenses.scan(docs).collect()} == {i: [name] for i, (name, _) in enumerate(NOTICES)}
+
+
 def test_severity_on_held_out_texts(spark, documents):
     rng = random.Random(4)
     bad = ["grumbly", "snarkish", "vilefolk", "vilething"]  # made up insults
