@@ -74,12 +74,12 @@ def index(sets: DataFrame, counted: float) -> DataFrame:
     n-grams that are ordered by how many sets have them."""
     last = int(counted * 2**64) - 2**63 - 1
     low = F.filter("grams", lambda g: g <= last)
-    rows = sets.select("id", "n", "early", low.alias("low"), F.filter("grams", lambda g: g > last).alias("high"))
+    rows = sets.select("id", "part", "n", "early", low.alias("low"), F.filter("grams", lambda g: g > last).alias("high"))
     rows = rows.withColumn("n_low", F.size("low")).select(
-        "id", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "gram")
+        "id", "part", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "gram")
     )
     shared = rows.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    met = rows.join(shared, "gram").groupBy("id", "n", "early", "n_low").agg(
+    met = rows.join(shared, "gram").groupBy("id", "part", "n", "early", "n_low").agg(
         F.sort_array(F.collect_list(F.struct((F.col("at") >= F.col("n_low")).alias("later"), F.when(F.col("at") < F.col("n_low"), F.col("sets")).otherwise(F.col("at")).alias("by"), "gram", "sets"))).alias("met")
     )
     alone = F.col("n_low") - F.size(F.filter("met", lambda m: ~m["later"]))
@@ -118,12 +118,16 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     doc_id are one node. A null doc_id has a null component_id.
     """
     facts = docs.select("doc_id", shingles(F.col("text"), size).alias("grams"))
-    facts = written(facts.withColumns({"n_shingles": F.size("grams").cast("long"), "key": F.struct(F.xxhash64("grams"), F.hash("grams"))}), "shingles")
+    facts = written(facts.withColumns({"n_shingles": F.size("grams").cast("long"), "key": F.struct(F.xxhash64("grams"), F.hash("grams")), "row": F.monotonically_increasing_id()}), "shingles")
     real = facts.where("n_shingles > 0 and doc_id is not null")
-    classes = real.groupBy("key").agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last"))
-    copies = written(real.join(classes.where("id != last"), "key").select(F.col("doc_id").alias("copy"), "id").where("copy != id").distinct(), "copies")
-
-    sets = real.join(copies, real["doc_id"] == copies["copy"], "left_anti").select(F.col("doc_id").alias("id"), "grams")
+    place = F.struct("doc_id", "row")
+    classes = real.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    copies = written(real.join(classes, "key").where("row != first.row").select("row", F.col("doc_id").alias("copy"), F.col("first.doc_id").alias("id")), "copies")
+
+    # Only where a doc_id has several rows do their sets need a mark of their own.
+    repeated = written(real.groupBy(F.col("doc_id").alias("id")).count().where("count > 1").select("id", F.lit(True).alias("repeated")), "repeated-ids")
+    sets = real.join(copies.select("row"), "row", "left_anti").select(F.col("doc_id").alias("id"), "row", "grams").join(repeated, "id", "left")
+    sets = sets.select("id", F.when(F.col("repeated"), F.col("row")).otherwise(0).alias("part"), "grams")
     sets = sets.withColumn("n", F.size("grams")).withColumn("early", first_places(F.col("n"), percent))
     few, many = by_members(written(index(sets, COUNTED), "shared-grams"))
     crowded = sets.join(many.select("id").distinct(), "id", "left_semi")
@@ -135,7 +139,7 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     weight = large.groupBy("id").agg(F.sum("members").alias("weight"))
     large = written(large.drop("members").join(weight, "id"), "large-groups")
 
-    links = written(copies.select(F.col("id").alias("a"), F.col("copy").alias("b")).union(similar(written(pairs, "pairs"), sets, percent)), "similar")
+    links = written(copies.where("copy != id").select(F.col("id").alias("a"), F.col("copy").alias("b")).distinct().union(similar(written(pairs, "pairs"), sets, percent)), "similar")
     for turn in range(HUB_ROUNDS + 1):
         roots = components(links)
         if large.isEmpty():

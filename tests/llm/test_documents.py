@@ -51,6 +51,18 @@ def test_similar_documents_equal_brute_force(documents):
     assert similar_documents.groups(documents(rows[:1]).limit(0)).count() == 0
 
 
+def test_texts_of_a_repeated_id_keep_their_links(documents):
+    """Of the two texts of 5, one is a copy of 1 and the other is like 9; those
+    of 6 are equally long, and like 10 and 11; 7 comes twice with one text."""
+    rng = random.Random(15)
+    a, b, c, d, e = (sentence(rng, 80, 9999) for _ in range(5))
+    near = lambda text: text + " more"
+    texts = [(1, a), (5, a), (5, b), (9, near(b)), (6, c), (6, d), (10, near(c)), (11, near(d)), (7, e), (7, e), (12, near(e))]
+    got = similar_documents.groups(documents([(i, t, "s") for i, t in texts]), 4, 85).collect()
+    assert len(got) == len(texts)
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 5: 1, 9: 1, 6: 6, 10: 6, 11: 6, 7: 7, 12: 7}
+
+
 def one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
