@@ -19,9 +19,10 @@ from roomsense.sources.tables import read_table
 
 #: Labelled documents used for fitting, at most; taken by the hash of doc_id.
 TRAINING_ROWS = 8_000
-#: A feature has a weight if at least this many toxic examples have it, and if
-#: it is this many times as common among them as among the harmless ones.
-LEAST_EXAMPLES, LEAST_RATIO = 6, 8
+#: A feature has a weight if this share of the toxic examples have it, two at
+#: least, and if it is this many times as common among them as among the
+#: harmless ones.
+LEAST_SHARE, LEAST_RATIO = 1 / 150, 8
 STEMS = (4, 5, 6, 7)
 PENALTY, STEPS, PACE = 1e-6, 2000, 0.5
 
@@ -79,7 +80,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
 
     The label does not say how toxic a text is, so toxic texts with more of the
     telling features than their median get grade 2, the others grade 1. Without
-    labels of both kinds the model gives every text severity 0.
+    labels of both kinds, or without any telling feature, the model gives every
+    text severity 0.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -90,10 +92,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Severi
     if not toxic or not harmless:
         return SeverityModel({}, [])
     n = found.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("harmless"))
-    telling = n.where((F.col("toxic") >= LEAST_EXAMPLES) & (F.col("toxic") * harmless >= (F.col("harmless") + 0.5) * toxic * LEAST_RATIO))
+    least = max(2.0, toxic * LEAST_SHARE)
+    telling = n.where((F.col("toxic") >= least) & (F.col("toxic") * harmless >= (F.col("harmless") + 0.5) * toxic * LEAST_RATIO))
     seen = {r["feature"]: r["harmless"] for r in telling.collect()}
     cells = found.select("doc_id", "feature").distinct().join(telling.select("feature"), "feature").toPandas()
-    cells = cells[[not has_telling_stem(f, seen) for f in cells["feature"]]]
+    cells = cells[np.array([not has_telling_stem(f, seen) for f in cells["feature"]], bool)]
+    if cells.empty:
+        return SeverityModel({}, [])
     names, column = np.unique(cells["feature"].to_numpy(str), return_inverse=True)
     ids = chosen.toPandas()
     place = dict(zip(ids["doc_id"], range(len(ids)), strict=True))

@@ -229,6 +229,21 @@ def test_severity_on_held_out_texts(spark, documents):
     assert {r.severity for r in severity.grade(docs, none, "doc_id").collect()} == {0.0}
 
 
+@pytest.mark.parametrize("toxic", [1, 2, 12])
+def test_severity_with_few_toxic_examples(spark, documents, toxic):
+    # Made up for the test: rude words among harmless ones.
+    rng = random.Random(8)
+    rude = ["snarfing", "grotlump", "blixard", "vomplet"]
+    rows = [(i, sentence(rng, 40) + (" " + " ".join(rng.sample(rude, 3)) if i < toxic or i >= 190 else ""), "s") for i in range(200)]
+    rows += [(200, None, "s"), (201, "", "s")]
+    labels = spark.createDataFrame([(i, int(i < toxic)) for i in range(180)], "doc_id long, toxic int")
+    docs = documents(rows)
+    got = {r.doc_id: r.toxic_chance for r in severity.grade(docs, severity.fit(docs, labels), "doc_id").collect()}
+    assert len(got) == 202 and all(got[i] < 0.5 for i in [*range(toxic, 190), 200, 201])
+    if toxic == 12:
+        assert all(got[i] > 0.5 for i in range(190, 200))
+
+
 def test_suffix_tree_beats_word_counts_on_held_out_texts(documents):
     rng = random.Random(6)
     follows = {f"w{i}": [f"w{rng.randrange(60)}" for _ in range(3)] for i in range(60)}
