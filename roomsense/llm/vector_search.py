@@ -47,9 +47,9 @@ def choose_pivots(vectors: DataFrame, width: int, pivots: int = PIVOTS) -> np.nd
     return sample[chosen]
 
 
-def padded(vectors, width: int) -> np.ndarray:
+def padded(vectors, width: int, dtype: type = np.float64) -> np.ndarray:
     """A matrix with zeros behind shorter vectors."""
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), width), dtype)
     for row, v in zip(out, vectors, strict=True):
         row[: len(v)] = v
     return out
