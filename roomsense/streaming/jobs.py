@@ -31,7 +31,7 @@ from roomsense.operators.registry import ModelRegistry
 from roomsense.operators.store import hash_split
 from roomsense.schema import LABEL, LIVE_TOPIC, MEASUREMENTS, TRAIN_TOPIC
 from roomsense.session import new_run_dir
-from roomsense.sources.history_files import bind_by_header, with_line_numbers
+from roomsense.sources.history_files import bind_by_header, csv_records, text_lines
 from roomsense.sources.tables import read_table, topic_source
 from roomsense.sources.topics import TopicSource, stream_records
 
@@ -557,17 +557,14 @@ def history_landing(
     in a folder ``delivery=<n>`` of its own; a line that an earlier delivery
     stored already is not written twice.
     """
-    reader = spark.readStream.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.text(landing).select(
-        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")
-    )
-    prefix = landing if "://" in landing or landing.startswith("file:") else "file:" + landing
+    lines = text_lines(reader, landing)
     rows_sink = run.sink("rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = bind_by_header(with_line_numbers(batch, prefix))
+        rows = bind_by_header(csv_records(batch, landing))
         rows = rows.withColumn("file_name", F.regexp_replace("file_name", "^delivery=[^/]+/", ""))
         t = typed(with_event_time(rows), keep=("file_name", "line_no", "sensor", "event_time", "line"))
         usable = t.where("measurements_ok").dropDuplicates(["file_name", "line_no"]).select(*LANDED_COLUMNS)
