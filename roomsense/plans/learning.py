@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomsense.operators import classifiers as clf
 from roomsense.operators import history as hist
+from roomsense.operators import neighbours as knn
 from roomsense.operators.metrics import auc_by_group, auc_hard, confusion
 from roomsense.operators.registry import ModelRegistry
 from roomsense.operators.store import hash_split
@@ -16,7 +17,7 @@ from roomsense.plans.history import history_rows, quarantine_lines
 from roomsense.plans.scoring import usable_stored
 from roomsense.plans.topics import valid_live_readings
 from roomsense.schema import LABEL, MEASUREMENTS
-from roomsense.session import new_run_dir
+from roomsense.session import materialised, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -77,13 +78,13 @@ def hold_out(
     try:
         n_train = train.count()
         if name == "KNN":
-            k = clf.knn_k(k_rows if k_rows is not None else data.count())
+            k = knn.knn_k(k_rows if k_rows is not None else data.count())
             if "id" not in train.columns:
                 # Distance ties are broken by a row id; lines without one get a
                 # hash of their key and values.
                 train = train.withColumn("id", F.xxhash64(*[F.col(c) for c in train.columns]))
             truth = test.withColumnRenamed(LABEL, "_truth")
-            votes = clf.knn_votes(train, truth, k, key_cols=list(key_cols) + ["_truth"])
+            votes = knn.knn_votes(train, truth, k, key_cols=list(key_cols) + ["_truth"])
             scored = votes.withColumnRenamed("_truth", LABEL)
         else:
             model = clf.fit(name, train, seed=seed)
@@ -155,19 +156,37 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vote of the k nearest usable stored readings for each valid live reading,
     k = floor(sqrt(training + test rows)), unscaled Euclidean distance."""
-    train = usable_stored(spark, data_dir).cache()
-    test = valid_live_readings(spark, data_dir).cache()
-    k = clf.knn_k(train.count() + test.count())
-    return clf.knn_votes(train, test, k)
+    train = usable_stored(spark, data_dir)
+    test = materialised(valid_live_readings(spark, data_dir), "live-readings")
+    k = knn.knn_k(train.count() + test.count())
+    return knn.knn_votes(train, test, k)
 
 
 def knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate nearest-neighbour votes for every valid live reading, with
     candidates from random-projection cells instead of all training rows."""
-    train = usable_stored(spark, data_dir).cache()
-    test = valid_live_readings(spark, data_dir).cache()
-    k = clf.knn_k(train.count() + test.count())
-    return clf.knn_votes_approx(train, test, k)
+    train = usable_stored(spark, data_dir)
+    test = materialised(valid_live_readings(spark, data_dir), "live-readings")
+    k = knn.knn_k(train.count() + test.count())
+    return knn.knn_votes_approx(train, test, k)
+
+
+def knn_approx_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the approximate vote of a live reading equals the exact one,
+    in one row, to choose the size and number of projection cells."""
+    train = usable_stored(spark, data_dir)
+    test = materialised(valid_live_readings(spark, data_dir).withColumn("row", F.monotonically_increasing_id()), "live-readings")
+    k = knn.knn_k(train.count() + test.count())
+    exact, approx = (
+        votes(train, test, k, ["row"]).select("row", F.col("prediction").alias(name))
+        for votes, name in ((knn.knn_votes, "exact"), (knn.knn_votes_approx, "approx"))
+    )
+    agreeing = F.count_if(F.col("exact") == F.col("approx"))
+    return exact.join(approx, "row").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("exact") == 1).alias("exact_ones"),
+        F.count_if(F.col("approx") == 1).alias("approx_ones"), agreeing.alias("agreeing"),
+        F.try_divide(agreeing, F.count("*")).alias("share"),
+    )
 
 
 def model_save_load(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from roomsense.functions.codec import decode_json
-from roomsense.operators.classifiers import knn_votes
+from roomsense.operators.neighbours import knn_votes
 from roomsense.operators.messages import quarantine_reasons
 from roomsense.operators.metrics import auc_by_group
 from roomsense.plans import scoring, topics

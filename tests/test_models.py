@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.scoring import LinearModel
 from roomsense.operators import classifiers as clf
+from roomsense.operators import neighbours as knn
 from roomsense.operators.metrics import auc_by_group, auc_hard, confusion
 
 MEAS = ["Temperature", "Humidity", "Light", "CO2", "HumidityRatio"]
@@ -77,9 +78,9 @@ def knn_frame(spark, train, test):
 def test_knn_votes_small_example(spark):
     train = [(0, 0), (1, 0), (2, 0), (3, 1), (8, 1), (9, 1), (10, 1)]
     tr, te = knn_frame(spark, train, [2.4, 7])
-    k = clf.knn_k(9)
+    k = knn.knn_k(9)
     assert k == 3
-    got = {r.offset: (r.votes_for_1, r.prediction) for r in clf.knn_votes(tr, te, k).collect()}
+    got = {r.offset: (r.votes_for_1, r.prediction) for r in knn.knn_votes(tr, te, k).collect()}
     assert got == {0: (1, 0), 1: (3, 1)}
 
 
@@ -89,9 +90,9 @@ def test_knn_chunked_equals_single_block_and_brute_force(spark):
     test = [rnd.uniform(0, 40) for _ in range(120)]
     tr, te = knn_frame(spark, train, test)
     k = 7
-    one = {r.offset: r.votes_for_1 for r in clf.knn_votes(tr, te, k).collect()}
-    many = {r.offset: r.votes_for_1 for r in clf.knn_votes(tr, te, k, train_block=40, test_block=25).collect()}
-    approx = {r.offset: r.votes_for_1 for r in clf.knn_votes_approx(tr, te, k, cell_rows=50).collect()}
+    one = {r.offset: r.votes_for_1 for r in knn.knn_votes(tr, te, k).collect()}
+    many = {r.offset: r.votes_for_1 for r in knn.knn_votes(tr, te, k, train_block=40, test_block=25).collect()}
+    approx = {r.offset: r.votes_for_1 for r in knn.knn_votes_approx(tr, te, k, cell_rows=50).collect()}
     assert one == many
     for j, x in enumerate(test):
         order = sorted(range(len(train)), key=lambda i: ((x - train[i][0]) ** 2, i))[:k]
