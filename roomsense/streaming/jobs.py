@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, key_text, reading_fields
+from roomsense.functions.codec import decode_reading, is_labeled, is_valid_reading, key_text, once, reading_fields
 from roomsense.functions.scoring import LinearModel, newest_committed
 from roomsense.operators import outliers as out
 from roomsense.operators.history import typed, with_event_time
@@ -85,10 +85,11 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
         raise
 
 
-def _decoded_live(records: DataFrame) -> DataFrame:
+def decoded_live(records: DataFrame) -> DataFrame:
+    """Live records with their sensor and the decoded measurements."""
     return records.select(
         "partition", "offset", key_text("key").alias("sensor_key"), "timestamp",
-        decode_reading("value").alias("_r"), "key", "value",
+        once(decode_reading("value")).alias("_r"), "key", "value",
     ).select("partition", "offset", "sensor_key", "timestamp", *reading_fields("_r"), "key", "value")
 
 
@@ -143,15 +144,19 @@ def live_scoring(
     when a newer committed version exists.
     """
     models = NewestModel(load_versions)
-    stream = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
+    stream = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = models.refresh()
         if model is None:
             raise LookupError("no committed model version to score with")
-        scored, rejects = score_batch(batch, model)
-        write_batch(scored, run.sink("predictions"), batch_id)
-        write_batch(rejects, run.sink("rejects"), batch_id)
+        batch.persist()
+        try:
+            scored, rejects = score_batch(batch, model)
+            write_batch(scored, run.sink("predictions"), batch_id)
+            write_batch(rejects, run.sink("rejects"), batch_id)
+        finally:
+            batch.unpersist()
 
     run_batches(stream, handle, run.checkpoint("live-scoring"), trigger)
     return spark.read.parquet(run.sink("predictions")).select(*PREDICTION_COLUMNS)
@@ -178,7 +183,7 @@ def model_hot_swap(
     so a replayed topic switches models exactly where they appeared. The
     versions are a small registry, inlined as a CASE over saved_at.
     """
-    stream = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
+    stream = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         versions = load_versions().where(F.col("committed")).orderBy(F.col("saved_at").desc()).collect()
@@ -227,7 +232,7 @@ def stream_monitor(
         size.writeStream.outputMode("complete").foreachBatch(write_size)
         .option("checkpointLocation", run.checkpoint("count")).trigger(**(trigger or AVAILABLE_NOW)).start()
     )
-    echo = _decoded_live(records).drop("key", "value")
+    echo = decoded_live(records).drop("key", "value")
     echo_writer = echo.writeStream.outputMode("append").option("checkpointLocation", run.checkpoint("echo"))
     if echo_format == "console":
         echo_query = echo_writer.format("console").trigger(**(trigger or AVAILABLE_NOW)).start()
@@ -254,7 +259,7 @@ def running_describe(
     measurement (count, mean, sum of squared deviations, min, max); the result
     is rewritten whole after each batch.
     """
-    readings = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
+    readings = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
     aggs = []
     for c in MEASUREMENTS:
         v = F.col(c).cast("double")
@@ -292,7 +297,7 @@ def stream_clean(
 ) -> DataFrame:
     """Remove outliers from each live micro-batch with the sequential
     Temperature, Light, CO2 chain, fences computed within that batch."""
-    readings = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger)).drop("key", "value")
+    readings = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger)).drop("key", "value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -319,7 +324,7 @@ def history_fences_stream(
 ) -> DataFrame:
     """Apply fences fitted once on history to every live reading: a stateless
     filter, written straight to a file sink."""
-    readings = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger)).drop("key", "value")
+    readings = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger)).drop("key", "value")
     kept = out.apply_fences(readings, fences).select("partition", "offset", *MEASUREMENTS)
     q = (kept.writeStream.format("parquet").option("path", run.sink("kept"))
          .option("checkpointLocation", run.checkpoint("fences")).trigger(**(trigger or AVAILABLE_NOW)).start())
@@ -374,7 +379,7 @@ def change_alerts(
     comes, alerts that it makes wrong disappear, and a busy sensor is split
     into days. Other days are not read.
     """
-    readings = _decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
+    readings = decoded_live(stream_records(spark, source, [LIVE_TOPIC], max_per_trigger))
     day = F.coalesce(F.floor(F.unix_seconds("timestamp") / 86400), F.lit(0)).cast("int")
     scored = readings.where(F.col("sensor_key").isNotNull() & is_valid_reading()).select(
         "sensor_key", "partition", "offset", "timestamp", model.prediction().alias("state"), day.alias("day")
@@ -414,7 +419,7 @@ RETRAIN_SCHEMA = (
 
 def decoded_training(records: DataFrame) -> DataFrame:
     return records.select(
-        "partition", "offset", "timestamp", decode_reading("value", True).alias("_r")
+        "partition", "offset", "timestamp", once(decode_reading("value", True)).alias("_r")
     ).select("partition", "offset", "timestamp", *reading_fields("_r", True))
 
 
