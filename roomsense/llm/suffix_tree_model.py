@@ -33,6 +33,9 @@ LEAST = 8
 SENT_SHARE = 2.0**-18
 #: Log-likelihood (nats) that a context must gain on the training texts.
 LEAST_GAIN = 8.0
+#: Tokens that a task handles at once, and runs of words that it counts before it
+#: hands them on. Both bound its memory.
+PIECE, COUNTED = 2**18, 2**21
 #: Places of a key filter, a power of two.
 FILTER_BITS = 2**27
 HELD_OUT_FOLD, FOLDS = 1, 5
@@ -62,6 +65,18 @@ def joined_key(context: Column, suffix: Column) -> Column:
     return F.xxhash64(context).bitwiseXOR(suffix)
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PIECE tokens, or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(np.diff(batch.column("tokens").offsets.to_numpy()), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            done = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, done + PIECE, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def flattened(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All tokens, marks at the texts' first ones, and the texts' starts."""
     starts = column.offsets.to_numpy()[:-1].astype(np.int64) - column.offsets[0].as_py()
@@ -97,22 +112,33 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def count_runs(training: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
     """(context, suffix, n) of the frequent pairs or triples, as size says, by
-    the keys of the two runs with one word less. Counted in each batch first,
-    without those that hold a rare shorter run."""
+    the keys of the two runs with one word less. Each task counts COUNTED of
+    them at a time first, without those that hold a rare shorter run."""
     frequent = key_filter(shorter.where(F.col("n") >= LEAST))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        waiting, size_of_waiting = [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, context, suffix = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            _, place, n = np.unique(keys, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(context[place]), pa.array(suffix[place]), pa.array(n, pa.int64())], names=["context", "suffix", "n"]
+            )
+
+        for batch in pieces(batches):
             flat, first, _ = flattened(batch.column("tokens"))
             found = runs(flat, first)
             parts, (keys, within) = found[size - 2][0], found[size - 1]
             known = may_hold(frequent, parts)
             at = np.flatnonzero(within & known & np.roll(known, 1))
-            _, place, n = np.unique(keys[at], return_index=True, return_counts=True)
-            at = at[place]
-            yield pa.RecordBatch.from_arrays([pa.array(parts[at - 1]), pa.array(parts[at]), pa.array(n, pa.int64())], names=["context", "suffix", "n"])
+            waiting.append((keys[at], parts[at - 1], parts[at]))
+            size_of_waiting += len(at)
+            if size_of_waiting > COUNTED:
+                yield counted()
+                waiting, size_of_waiting = [], 0
+        if waiting:
+            yield counted()
 
     counted = training.select("tokens").mapInArrow(run, "context long, suffix long, n long")
     return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
@@ -185,9 +211,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     held = key_filter(tree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in pieces(batches):
             flat, first, starts = flattened(batch.column("tokens"))
             text = np.cumsum(first) - 1
             sums, others = np.zeros((3, len(starts))), []

@@ -1,8 +1,9 @@
 """Operators on documents against brute force, on rows made up for the test."""
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -261,16 +262,34 @@ def test_suffix_tree_beats_word_counts_on_held_out_texts(documents):
     assert got[0].train_tokens == 250 * 61 + 2
 
 
-def test_suffix_tree_chances_sum_to_one(documents):
-    """After any words, the chances of all known words and one unknown are 1."""
+@pytest.mark.parametrize("piece", [7, 2**18])
+def test_word_count_scores_equal_brute_force(documents, monkeypatch, piece):
+    monkeypatch.setattr(suffix_tree_model, "PIECE", piece)
+    monkeypatch.setattr(suffix_tree_model, "COUNTED", piece)
     rng = random.Random(8)
-    rows = [(i, " ".join(rng.choices("a b c".split(), [5, 3, 1], k=30) + ["a b c"] * 3), "s") for i in range(60)]
-    for before in ("", "a ", "a b ", "c a b "):
-        asked = [(1000 + i, before + w, "s") for i, w in enumerate(["a", "b", "c", "unknown"])] + [(2000, before, "s")]
-        got = {r.doc_id: r.score for r in suffix_tree_model.score(documents(rows + asked), F.col("doc_id") >= 1000).collect()}
-        ends = suffix_tree_model.score(documents(rows + [(1000, before, "s")]), F.col("doc_id") >= 1000)
-        assert got[2000] == pytest.approx({r.doc_id: r.score for r in ends.collect()}[1000])
-        assert all(s < 0 for s in got.values())
+    rows = [(i, " ".join(rng.choices("a B c É d\u00a0e".split(" "), [5, 3, 1, 1, 1], k=rng.randrange(40))), "s") for i in range(80)]
+    rows += [(90, None, "s"), (91, "", "s"), (92, "never seen A", "s"), (93, "a b " * 3000, "s")]
+    asked = {i for i, _, _ in rows if i % 3 == 0 or i > 91}
+
+    def split(text):
+        small = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", small), "\n"]
+
+    counts = Counter(w for i, text, _ in rows if i not in asked for w in split(text))
+    whole = counts.total() + 0.5 * (len(counts) + 1)
+    got = {r.doc_id: r for r in suffix_tree_model.score(documents(rows), F.col("doc_id").isin(asked)).collect()}
+    assert len(got) == len(rows)
+    for i, text, _ in rows:
+        found = split(text)
+        assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / whole) for w in found))
+        assert (got[i].n_tokens, got[i].n_known) == (len(found), sum(w in counts for w in found))
+        assert got[i].score < 0 and got[i].train_tokens == counts.total()
+
+
+def test_scores_of_no_documents(documents):
+    table = documents([(1, "a", "s")])
+    assert suffix_tree_model.score(table.limit(0), F.lit(False)).count() == 0
+    assert suffix_tree_model.score(table, F.lit(True)).first().n_known == 0
 
 
 def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(documents, monkeypatch):
