@@ -55,12 +55,16 @@ def payload_text(value: str | Column = "value") -> Column:
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text against ``schema``; null or unparsable text gives nulls.
+    """Parse one JSON object against ``schema``; any other text gives null.
 
     Spark reads a quoted ``"NaN"`` as a number too; it is text, so it goes first.
+    It also ignores what follows the object. So the text is read as the first of
+    two elements of an array: anything behind the object breaks that.
     """
     plain = F.when(text.rlike(QUOTED_NUMBER_NAME), F.regexp_replace(text, QUOTED_NUMBER_NAME, ": null")).otherwise(text)
-    return F.from_json(plain, schema, JSON_READ_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), plain, F.lit(",{}]")), T.ArrayType(schema), JSON_READ_OPTIONS)
+    # Inside a filter, so that the text is parsed once.
+    return F.get(F.get(F.filter(F.array(parsed), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
 
 
 def once(value: Column) -> Column:
@@ -117,12 +121,22 @@ def decode_envelope(value: str | Column = "value") -> tuple[Column, Column, Colu
     """
     text = payload_text(value)
     env = decode_json(text, ENVELOPE_SCHEMA)
-    has_data = env.getField("data").isNotNull() | F.coalesce(
-        F.array_contains(F.json_object_keys(text), "data"), F.lit(False)
+    return has_data(text, env), envelope_reading(text, env), to_utc_time(env.getField("Timestamp"))
+
+
+def has_data(text: Column, envelope: Column) -> Column:
+    """Whether the text has a top-level key ``data``, even if that is null."""
+    fields = F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_READ_OPTIONS)
+    return F.when(envelope.isNull(), False).when(envelope.getField("data").isNotNull(), True).otherwise(
+        F.coalesce(F.map_contains_key(fields, "data"), F.lit(False))
     )
-    reading = decode_json(env.getField("data"), READING_SCHEMA)
-    event_time = to_utc_time(env.getField("Timestamp"))
-    return has_data, reading, event_time
+
+
+def envelope_reading(text: Column, envelope: Column) -> Column:
+    """The reading inside ``data``. An object is decoded in place, because its
+    text form has its NaN in quotes."""
+    in_place = decode_json(text, T.StructType([T.StructField("data", READING_SCHEMA)])).getField("data")
+    return F.coalesce(in_place, decode_json(envelope.getField("data"), READING_SCHEMA))
 
 
 def encode_json(columns: list[str]) -> Column:

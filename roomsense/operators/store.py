@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from roomsense.operators.ordered import running
 from roomsense.schema import LABEL, MEASUREMENTS, STORED_KEY, STORED_SCHEMA
+from roomsense.session import materialised
 
+KEY_PROPERTY = "roomsense.key"
 VALUE_COLUMNS = list(MEASUREMENTS) + [LABEL]
 
 
@@ -34,16 +36,17 @@ def ensure_table(spark: SparkSession, database: str, table: str, location: str |
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl()}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl()}) USING parquet TBLPROPERTIES ('{KEY_PROPERTY}' = '{STORED_KEY}')")
     return name
 
 
 def schema_report(spark: SparkSession, name: str) -> DataFrame:
     """position, name, type, nullable, is_key of the stored table's columns.
 
-    Nullability comes from the declared table schema: file-based tables store
-    every column as nullable, while the writers here never write a null id.
+    File-based tables know no keys and store every column as nullable, so the
+    key, which is never null, is named by a property of the table.
     """
+    key = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == KEY_PROPERTY).first()
     actual = spark.table(name).schema
     declared = {f.name: f for f in STORED_SCHEMA.fields}
     rows = []
@@ -51,7 +54,8 @@ def schema_report(spark: SparkSession, name: str) -> DataFrame:
         d = declared.get(f.name)
         if d is None or d.dataType != f.dataType:
             raise ValueError(f"{name}: column {f.name} {f.dataType.simpleString()} does not match the stored schema")
-        rows.append((i + 1, f.name, f.dataType.simpleString().upper(), d.nullable, f.name == STORED_KEY))
+        is_key = key is not None and key["value"] == f.name
+        rows.append((i + 1, f.name, f.dataType.simpleString().upper(), f.nullable and not is_key, is_key))
     return spark.createDataFrame(rows, "position int, name string, type string, nullable boolean, is_key boolean")
 
 
@@ -66,13 +70,19 @@ def number_rows(df: DataFrame, group_col: str, order_col: str, start: int, out:
 
     Never one window over all rows: positions are running counts within
     ranges of ``order_col`` inside each group, offset by the row counts of the
-    groups before it (a small table with one row per group).
+    groups before it. Groups are sorted into partitions, each of which is summed
+    up on its own, offset by the partitions before it.
     """
     x = df.withColumn("_one", F.lit(1))
     ranked = running(x, [group_col], [order_col], [("_rank", "sum", "_one")], inclusive=True)
-    groups = ranked.select(group_col, "total__rank").distinct()
-    before = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = groups.select(group_col, F.coalesce(F.sum("total__rank").over(before), F.lit(0)).alias("_group_offset"))
+    groups = ranked.select(group_col, "total__rank").distinct().orderBy(group_col)
+    groups = materialised(groups.withColumn("_part", F.spark_partition_id()), "group-sizes")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = groups.groupBy("_part").agg(F.sum("total__rank").alias("_n"))
+    parts = parts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_part_offset"))
+    before = Window.partitionBy("_part").orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.col("_part_offset") + F.coalesce(F.sum("total__rank").over(before), F.lit(0))
+    offsets = groups.join(parts, "_part").select(group_col, offset.alias("_group_offset"))
     numbered = ranked.join(offsets, group_col)
     return numbered.withColumn(out, (F.lit(start) + F.col("_group_offset") + F.col("_rank")).cast("bigint")).drop(
         "_one", "_rank", "total__rank", "_group_offset"

@@ -125,7 +125,7 @@ def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     # Of 0/1 predictions the area is the mean of both classes' hit rates.
     hits = F.try_divide(F.col("tp"), F.col("tp") + F.col("fn")) + F.try_divide(F.col("tn"), F.col("tn") + F.col("fp"))
     hard = confusion_by_version(spark, data_dir).select("version", (hits / 2).alias("auc_hard"))
-    return soft.join(hard, "version").select("version", "auc", "auc_hard")
+    return hard.join(soft, "version", "left").select("version", "auc", "auc_hard")
 
 
 def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from roomsense.functions.codec import (
     decode_json,
     decode_reading,
     encode_json,
+    envelope_reading,
+    has_data,
     key_text,
     once,
     payload_text,
@@ -22,7 +24,7 @@ from roomsense.functions.codec import (
 )
 from roomsense.operators import messages as msg
 from roomsense.operators.profile import SCHEMA_REPORT_TYPE, preview, schema_rows
-from roomsense.schema import ENVELOPE_SCHEMA, LABEL, LIVE_TOPIC, MEASUREMENTS, READING_SCHEMA, TRAIN_TOPIC
+from roomsense.schema import ENVELOPE_SCHEMA, LABEL, LIVE_TOPIC, MEASUREMENTS, TRAIN_TOPIC
 from roomsense.session import new_run_dir
 from roomsense.sources.tables import read_table, topic_source
 from roomsense.sources.topics import TopicTarget, decoded, publish, read_records, stream_records
@@ -67,21 +69,13 @@ def training_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode timestamped envelopes on both topics: inner reading and event time."""
-    recs = all_records(spark, data_dir)
-    text = payload_text("value")
-    # Parse the outer envelope once, then read the inner reading from it.
-    outer = recs.select("topic", "partition", "offset", text.alias("_text")).select(
-        "topic", "partition", "offset", "_text", decode_json(F.col("_text"), ENVELOPE_SCHEMA).alias("_e")
-    )
-    has_data = F.col("_e.data").isNotNull() | F.coalesce(
-        F.array_contains(F.json_object_keys(F.col("_text")), "data"), F.lit(False)
-    )
-    return (
-        outer.where(has_data)
-        .select("topic", "partition", "offset", to_utc_time(F.col("_e.Timestamp")).alias("event_time"),
-                decode_json(F.col("_e.data"), READING_SCHEMA).alias("_r"))
-        .select("topic", "partition", "offset", "event_time", *reading_fields("_r"))
-    )
+    position = ["topic", "partition", "offset"]
+    texts = all_records(spark, data_dir).select(*position, payload_text("value").alias("_text"))
+    outer = texts.select(*position, "_text", once(decode_json(F.col("_text"), ENVELOPE_SCHEMA)).alias("_e"))
+    envelopes = outer.where(has_data(F.col("_text"), F.col("_e")))
+    return envelopes.select(
+        *position, to_utc_time(F.col("_e.Timestamp")).alias("event_time"), once(envelope_reading(F.col("_text"), F.col("_e"))).alias("_r")
+    ).select(*position, "event_time", *reading_fields("_r"))
 
 
 def route_by_metric_rows(readings: DataFrame) -> DataFrame:

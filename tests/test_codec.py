@@ -61,6 +61,23 @@ def test_envelope(spark):
     assert rows[1].us is None and rows[2].us is None
 
 
+def test_text_behind_the_object_makes_a_payload_unreadable(spark):
+    # Made-up payloads: only the first and last hold one object and nothing else.
+    payloads = [b' {"a":1.5} \n', b'{"a":1.5} x', b'{"a":1.5}{"a":2}', b'{"a":1.5},{"a":2}', b'{"a":1.5}]', b'{"a":1.5}] }', b'[{"a":1.5}]', b'{"a":1.5,"z":[{}]}']
+    assert [a for a, _ in decode_small(spark, payloads)] == [1.5, *[None] * 6, 1.5]
+
+
+def test_envelope_with_nan_and_null(spark):
+    # Made-up payloads.
+    payloads = [b'{"data":{"CO2":NaN,"Light":"NaN"}}', b'{"data":null,"x":NaN}', b'{"data":"{\\"CO2\\": NaN}"}', b'{"x":NaN}', b'{"data":[{"CO2":1}]}', b"data"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value binary")
+    env, reading, _ = codec.decode_envelope("value")
+    rows = df.select("i", env.alias("env"), reading.CO2.alias("co2"), reading.Light.alias("light")).orderBy("i").collect()
+    assert [r.env for r in rows] == [True, True, True, False, True, False]
+    assert math.isnan(rows[0].co2) and math.isnan(rows[2].co2)
+    assert {r.light for r in rows} == {rows[1].co2, rows[4].co2} == {None}
+
+
 def test_encode_round_trip_keeps_null_and_nan(spark):
     rows = [(1, 21.5, None, float("nan"), 400.0, 0.004, 1), (2, None, None, None, None, None, None)]
     schema = "id long, Temperature float, Humidity float, Light float, CO2 float, HumidityRatio float, Occupancy int"
