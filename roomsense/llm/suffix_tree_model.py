@@ -17,6 +17,8 @@ entries are sent to every task, which spares the join most of the rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ LEAST_GAIN = 8.0
 PIECE, COUNTED = 2**18, 2**21
 #: Places of a key filter, a power of two.
 FILTER_BITS = 2**27
+#: Groups of places that are counted apart.
+PLACE_GROUPS = 512
 HELD_OUT_FOLD, FOLDS = 1, 5
 
 
@@ -110,36 +114,72 @@ def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[place >> 6] >> (place & 63).view(np.uint64)) & np.uint64(1) != 0
 
 
+def frequent_places(training: DataFrame, shorter: np.ndarray, size: int) -> np.ndarray:
+    """Bits for the places of all pairs or triples, as size says, that may be
+    frequent. Most runs are rare, so only their places are counted first: tasks
+    exchange four bytes for each, its place and its count up to LEAST."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, *_ in known_runs(batches, shorter, size):
+            place, n = np.unique(keys & (FILTER_BITS - 1), return_counts=True)
+            packed = (place << 4 | np.minimum(n, LEAST)).astype(np.uint32)
+            cuts = np.searchsorted(place, np.arange(1, PLACE_GROUPS) * (FILTER_BITS // PLACE_GROUPS))
+            parts = [part.tobytes() for part in np.split(packed, cuts)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(PLACE_GROUPS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "packed"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (row for batch in batches for row in zip(batch["part"].to_pylist(), batch["packed"], strict=True))
+        for part, rows in groupby(parts, itemgetter(0)):
+            counts = np.zeros(FILTER_BITS // PLACE_GROUPS, np.uint8)
+            for _, packed in rows:
+                packed = np.frombuffer(packed.as_buffer(), np.uint32)
+                place = (packed >> 4) % len(counts)
+                counts[place] = np.minimum(counts[place] + (packed & 15), LEAST)
+            bits = np.packbits(counts >= LEAST, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+    sent = training.select("tokens").mapInArrow(run, "part int, packed binary")
+    found = sent.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part int, bits binary").toArrow()
+    out = np.zeros((PLACE_GROUPS, FILTER_BITS // PLACE_GROUPS // 64), np.uint64)
+    for part, bits in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
+        out[part] = np.frombuffer(bits, np.uint64)
+    return out.ravel()
+
+
+def known_runs(batches: Iterator[pa.RecordBatch], shorter: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, contexts and suffixes of the pairs or triples whose two runs with
+    one word less are frequent, about COUNTED at a time."""
+    waiting, count = [], 0
+    for batch in pieces(batches):
+        flat, first, _ = flattened(batch.column("tokens"))
+        found = runs(flat, first)
+        parts, (keys, within) = found[size - 2][0], found[size - 1]
+        known = may_hold(shorter, parts)
+        at = np.flatnonzero(within & known & np.roll(known, 1))
+        waiting.append((keys[at], parts[at - 1], parts[at]))
+        count += len(at)
+        if count > COUNTED:
+            yield tuple(np.concatenate(x) for x in zip(*waiting, strict=True))
+            waiting, count = [], 0
+    if waiting:
+        yield tuple(np.concatenate(x) for x in zip(*waiting, strict=True))
+
+
 def count_runs(training: DataFrame, shorter: DataFrame, size: int) -> DataFrame:
     """(context, suffix, n) of the frequent pairs or triples, as size says, by
-    the keys of the two runs with one word less. Each task counts COUNTED of
-    them at a time first, without those that hold a rare shorter run."""
-    frequent = key_filter(shorter.where(F.col("n") >= LEAST))
+    the keys of the two runs with one word less."""
+    known = key_filter(shorter.where(F.col("n") >= LEAST))
+    frequent = frequent_places(training, known, size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size_of_waiting = [], 0
-
-        def counted() -> pa.RecordBatch:
-            keys, context, suffix = (np.concatenate(x) for x in zip(*waiting, strict=True))
+        for runs_found in known_runs(batches, known, size):
+            at = may_hold(frequent, runs_found[0])
+            keys, context, suffix = (x[at] for x in runs_found)
             _, place, n = np.unique(keys, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array(context[place]), pa.array(suffix[place]), pa.array(n, pa.int64())], names=["context", "suffix", "n"]
             )
 
-        for batch in pieces(batches):
-            flat, first, _ = flattened(batch.column("tokens"))
-            found = runs(flat, first)
-            parts, (keys, within) = found[size - 2][0], found[size - 1]
-            known = may_hold(frequent, parts)
-            at = np.flatnonzero(within & known & np.roll(known, 1))
-            waiting.append((keys[at], parts[at - 1], parts[at]))
-            size_of_waiting += len(at)
-            if size_of_waiting > COUNTED:
-                yield counted()
-                waiting, size_of_waiting = [], 0
-        if waiting:
-            yield counted()
-
     counted = training.select("tokens").mapInArrow(run, "context long, suffix long, n long")
     return counted.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
 
@@ -199,7 +239,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     and by the model. Null text counts as empty and has only its end token.
     Rows that repeat a doc_id are scored each.
     """
-    rows = tokens(docs, held_out)
+    rows = written(tokens(docs, held_out), "tokens")
     training = rows.where("not held_out")
     counts = written(training.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n")), "word-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
