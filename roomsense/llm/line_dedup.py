@@ -119,7 +119,7 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, line) of every line that an earlier one equals or, from
-    ``least_words`` on, nearly equals. Lines of rows that repeat a doc_id count
+    ``least_words`` on, nearly equals, even if that one goes itself. Lines of rows that repeat a doc_id count
     as one; lines of a null doc_id are compared with none."""
     source = lines(docs.where("doc_id is not null"))
     long = F.size("tokens") >= least_words - 1
@@ -145,13 +145,17 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The rows with the lines that stay; ``removed`` counts those that go.
-    Rows without words are left as they are."""
+    """The rows with the lines that stay; ``removed`` counts those that go, and
+    replaces a column of that name. Rows without words are left as they are."""
     gone = repeated_lines(docs, least_words).groupBy("doc_id").agg(F.collect_list("line").alias("gone_lines")).withColumnRenamed("doc_id", "gone_id")
     rows = docs.join(gone, docs["doc_id"] == gone["gone_id"], "left")
-    kept = F.filter(F.split("text", "\n"), lambda value, i: ~F.array_contains("gone_lines", i))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return rows.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns), F.coalesce(F.size("gone_lines"), F.lit(0)).alias("removed"))
+    lines_gone = gone["gone_lines"]
+    kept = F.filter(F.split(docs["text"], "\n"), lambda value, i: ~F.array_contains(lines_gone, i))
+    text = F.when(lines_gone.isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
+    return rows.select(
+        *(text.alias(c) if c == "text" else docs[c] for c in docs.columns if c != "removed"),
+        F.coalesce(F.size(lines_gone), F.lit(0)).alias("removed"),
+    )
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

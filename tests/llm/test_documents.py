@@ -103,6 +103,14 @@ def test_repeated_lines_equal_brute_force(documents):
         assert kept[i].hash == 7
 
 
+def test_line_dedup_with_clashing_columns_and_without_rows(spark):
+    rows = [(1, "same line\nown", "a", "b", "c"), (2, "same line\nother", "d", "e", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed string, gone_lines string, gone_id string")
+    got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert (got[1].text, got[1].removed, got[2].text, got[2].removed, got[2].gone_lines) == ("same line\nown", 0, "other", 1, "e")
+    assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_fingerprints(documents):
     rng = random.Random(1)
     same, other = sentence(rng, 200, 9999), sentence(rng, 200, 9999)
