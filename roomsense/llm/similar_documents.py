@@ -97,7 +97,8 @@ def by_members(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets pass the other two orders and are similar."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Written first, so that its size is known: few ids are sent to the sets.
+    needed = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared-ids")
     known = written(sets.join(needed, "id", "left_semi").select("id", "early", "grams"), "compared-sets")
     side = lambda name: known.select(F.col("id").alias(name), F.struct("early", "grams").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -130,7 +131,7 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     sets = sets.select("id", F.when(F.col("repeated"), F.col("row")).otherwise(0).alias("part"), "grams")
     sets = sets.withColumn("n", F.size("grams")).withColumn("early", first_places(F.col("n"), percent))
     few, many = by_members(written(index(sets, COUNTED), "shared-grams"))
-    crowded = sets.join(many.select("id").distinct(), "id", "left_semi")
+    crowded = sets.join(written(many.select("id").distinct(), "crowded-ids"), "id", "left_semi")
     few_again, large = by_members(written(index(crowded, 1.0), "recounted-grams"))
     small = few.unionByName(few_again)
     left, right = (small.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "place"))) for s in "ab")
