@@ -133,10 +133,15 @@ def groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> Data
     few, many = by_members(written(index(sets, COUNTED), "shared-grams"))
     crowded = sets.join(written(many.select("id").distinct(), "crowded-ids"), "id", "left_semi")
     few_again, large = by_members(written(index(crowded, 1.0), "recounted-grams"))
-    small = few.unionByName(few_again)
-    left, right = (small.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "place"))) for s in "ab")
     can = most_shared(F.col("place_a"), F.col("place_b"), F.col("n_a"), F.col("n_b"), percent)
-    pairs = left.join(right, "gram").where("id_a < id_b").where(can).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+    def met_in(small: DataFrame) -> DataFrame:
+        left, right = (small.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "place"))) for s in "ab")
+        return left.join(right, "gram").where("id_a < id_b").where(can).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+    # A pair meets in one of the two counts. Joining their union would also run
+    # into partitions that don't fit each other where a join splits large ones.
+    pairs = met_in(few).union(met_in(few_again)).distinct()
     weight = large.groupBy("id").agg(F.sum("members").alias("weight"))
     large = written(large.drop("members").join(weight, "id"), "large-groups")
 
