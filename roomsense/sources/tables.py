@@ -16,5 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def topic_source(data_dir: str) -> TopicSource:
-    """The message records of a data folder, as a topic source."""
-    return TopicSource(path=data_dir, file_glob="topic_records.parquet")
+    """The message records of a data folder, as a topic source.
+
+    As a pattern, because a stream reads a single file only by a pattern.
+    """
+    return TopicSource(path=data_dir, file_glob="{topic_records.parquet}")

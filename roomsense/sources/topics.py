@@ -27,7 +27,7 @@ RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 @dataclass(frozen=True)
 class TopicSource:
     """Where records come from: Kafka servers, or a folder of record files
-    (``file_glob`` picks which files of the folder belong to the topic log)."""
+    (``file_glob`` picks which files or folders in it belong to the topic log)."""
 
     path: str | None = None
     bootstrap_servers: str | None = None
@@ -38,6 +38,10 @@ class TopicSource:
         if (self.path is None) == (self.bootstrap_servers is None):
             raise ValueError("give exactly one of path or bootstrap_servers")
 
+    @property
+    def files(self) -> str:
+        return f"{self.path.rstrip('/')}/{self.file_glob}" if self.file_glob else self.path
+
 
 def _kafka_reader(reader, source: TopicSource, topics: list[str]):
     r = (
@@ -60,10 +64,7 @@ def read_records(spark: SparkSession, source: TopicSource, topics: list[str] | N
         if not topics:
             raise ValueError("name the topics to read from Kafka")
         return _kafka_reader(spark.read, source, topics).load().select(*RECORD_COLUMNS)
-    r = spark.read.schema(RECORD_SCHEMA)
-    if source.file_glob:
-        r = r.option("pathGlobFilter", source.file_glob)
-    df = r.parquet(source.path)
+    df = spark.read.schema(RECORD_SCHEMA).parquet(source.files)
     return df.where(F.col("topic").isin(topics)) if topics else df
 
 
@@ -84,11 +85,9 @@ def stream_records(
             r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return r.load().select(*RECORD_COLUMNS)
     r = spark.readStream.schema(RECORD_SCHEMA)
-    if source.file_glob:
-        r = r.option("pathGlobFilter", source.file_glob)
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))
-    return r.parquet(source.path).where(F.col("topic").isin(topics))
+    return r.parquet(source.files).where(F.col("topic").isin(topics))
 
 
 def decoded(records: DataFrame, with_label: bool = False, keep=("partition", "offset")) -> DataFrame:
