@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.tables import let, words, written
+from roomsense.llm.key_filters import key_filter, may_hold
+from roomsense.llm.tables import BLANKS, let, words, written
 from roomsense.sources.tables import read_table
 
 #: Shorter lines count as repeated only if they are equal.
@@ -36,11 +38,32 @@ WHOLE, SHORTENED, PLACED = 0, 1, 2
 KEYS_AT_ONCE = 2**19
 
 
+def word_hashes(line: Column) -> Column:
+    return F.transform(words(line), lambda w: F.xxhash64(w))
+
+
 def lines(docs: DataFrame) -> DataFrame:
     """The lines that hold words: (doc_id, line, hash, tokens)."""
-    rows = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "value"))
-    rows = rows.select("doc_id", "line", F.transform(words(F.col("value")), lambda w: F.xxhash64(w)).alias("tokens"))
-    return rows.where("size(tokens) > 0").withColumn("hash", F.xxhash64("tokens"))
+    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    # A filter on the words themselves would cut each line into words twice.
+    rows = rows.where(F.col("value").rlike(f"[^{BLANKS}]")).select("doc_id", "line", word_hashes(F.col("value")).alias("tokens"))
+    return rows.withColumn("hash", F.xxhash64("tokens"))
+
+
+def chosen_lines(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(hash, doc_id, line, tokens) of some lines, given by the first three.
+    A filter of their places stops nearly all others before the exchange."""
+    key = F.xxhash64("doc_id", "line").alias("key")
+    held = written(chosen.select("hash", "doc_id", "line", key), "chosen-lines")
+    places = key_filter(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(places, batch.column("key").to_numpy())))
+
+    cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).select("doc_id", "line", "value", key)
+    found = cut.mapInArrow(run, cut.schema).drop("key").join(held, ["doc_id", "line"])
+    return found.select("hash", "doc_id", "line", word_hashes(F.col("value")).alias("tokens"))
 
 
 def halves(tokens: Column) -> Column:
@@ -87,7 +110,7 @@ def emitted(near: DataFrame) -> DataFrame:
                     yield frame(batch, keys, end)
                     keys, held = [], 0
 
-    return near.select("hash", "first.doc_id", "first.line", "tokens").mapInPandas(run, "key long, kind byte, hash long, doc_id long, line int")
+    return near.mapInPandas(run, "key long, kind byte, hash long, doc_id long, line int")
 
 
 def near_pairs(sent: DataFrame) -> DataFrame:
@@ -129,9 +152,9 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     keyed = rows.select("hash", F.explode("halves").alias("half"))
     met = keyed.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
-    alike = written(keyed.join(met, "half").select("hash").distinct().join(found, "hash").select("hash", "first"), "like-lines")
-    held = alike.select("first.doc_id", "first.line", F.col("hash"), "first")
-    near = written(source.drop("hash").join(held, ["doc_id", "line"]).select("hash", "first", "tokens").dropDuplicates(["hash"]), "near-lines")
+    alike = keyed.join(met, "half").select("hash").distinct().join(found, "hash").select("hash", "first.doc_id", "first.line")
+    near = chosen_lines(docs, alike).where(F.xxhash64("tokens") == F.col("hash"))
+    near = written(near.dropDuplicates(["hash"]), "near-lines")
     sent = written(emitted(near), "line-variants")
     pairs = near_pairs(sent)
     tokens = near.select("hash", "tokens")

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsense.llm.key_filters import FILTER_BITS, key_filter, may_hold
 from roomsense.llm.tables import words, written
 from roomsense.sources.tables import read_table
 
@@ -38,8 +39,6 @@ LEAST_GAIN = 8.0
 #: Tokens that a task handles at once, and runs of words that it counts before it
 #: hands them on. Both bound its memory.
 PIECE, COUNTED = 2**18, 2**21
-#: Places of a key filter, a power of two.
-FILTER_BITS = 2**27
 #: Groups of places that are counted apart.
 PLACE_GROUPS = 512
 HELD_OUT_FOLD, FOLDS = 1, 5
@@ -98,22 +97,6 @@ def runs(flat: np.ndarray, first: np.ndarray) -> list[tuple[np.ndarray, np.ndarr
     return [(flat, np.ones(len(flat), bool)), (pairs, ~first), (triples, ~(first | np.roll(first, 1)))]
 
 
-def key_filter(table: DataFrame) -> np.ndarray:
-    """A bit for each place that a key of the table falls on. Its size is
-    fixed; with very many keys it lets more others pass, but never stops one
-    of the table."""
-    place = F.shiftright(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)), 6)
-    bits = table.groupBy(place.alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63L as int)))").alias("bits")).toArrow()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    out[bits["place"].to_numpy()] = bits["bits"].to_numpy()
-    return out.view(np.uint64)
-
-
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & (FILTER_BITS - 1)
-    return (bits[place >> 6] >> (place & 63).view(np.uint64)) & np.uint64(1) != 0
-
-
 def frequent_places(training: DataFrame, shorter: np.ndarray, size: int) -> np.ndarray:
     """Bits for the places of all pairs or triples, as size says, that may be
     frequent. Most runs are rare, so only their places are counted first: tasks
