@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,15 @@ def key_filter(table: DataFrame) -> np.ndarray:
 def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     place = keys & (FILTER_BITS - 1)
     return (bits[place >> 6] >> (place & 63).view(np.uint64)) & np.uint64(1) != 0
+
+
+def likely(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows whose ``key`` the table has, and a few others: a filter to put
+    before a join with it."""
+    places = key_filter(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(places, batch.column("key").to_numpy())))
+
+    return rows.mapInArrow(run, rows.schema)

@@ -19,11 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsense.llm.key_filters import key_filter, may_hold
+from roomsense.llm.key_filters import likely
 from roomsense.llm.tables import BLANKS, let, words, written
 from roomsense.sources.tables import read_table
 
@@ -55,14 +54,8 @@ def chosen_lines(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     A filter of their places stops nearly all others before the exchange."""
     key = F.xxhash64("doc_id", "line").alias("key")
     held = written(chosen.select("hash", "doc_id", "line", key), "chosen-lines")
-    places = key_filter(held)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(places, batch.column("key").to_numpy())))
-
     cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "value")).select("doc_id", "line", "value", key)
-    found = cut.mapInArrow(run, cut.schema).drop("key").join(held, ["doc_id", "line"])
+    found = likely(cut, held).drop("key").join(held, ["doc_id", "line"])
     return found.select("hash", "doc_id", "line", word_hashes(F.col("value")).alias("tokens"))
 
 
@@ -113,6 +106,12 @@ def emitted(near: DataFrame) -> DataFrame:
     return near.mapInPandas(run, "key long, kind byte, hash long, doc_id long, line int")
 
 
+def shared_keys(rows: DataFrame, purpose: str) -> DataFrame:
+    """The keys that lines with different hashes have."""
+    ends = rows.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    return written(ends.where("low != high").select("key"), purpose)
+
+
 def near_pairs(sent: DataFrame) -> DataFrame:
     """(hash, kept): lines with an earlier one that they are near to."""
     own = F.struct("doc_id", "line", "hash")
@@ -150,13 +149,13 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     place = F.struct("doc_id", "line")
     found = written(rows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")), "distinct-lines")
 
-    keyed = rows.select("hash", F.explode("halves").alias("half"))
-    met = keyed.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("half")
-    alike = keyed.join(met, "half").select("hash").distinct().join(found, "hash").select("hash", "first.doc_id", "first.line")
+    keyed = rows.select("hash", F.explode("halves").alias("key"))
+    shared = shared_keys(keyed, "shared-halves")
+    alike = likely(keyed, shared).join(shared, "key").select("hash").distinct().join(found, "hash").select("hash", "first.doc_id", "first.line")
     near = chosen_lines(docs, alike).where(F.xxhash64("tokens") == F.col("hash"))
     near = written(near.dropDuplicates(["hash"]), "near-lines")
     sent = written(emitted(near), "line-variants")
-    pairs = near_pairs(sent)
+    pairs = near_pairs(written(likely(sent, shared_keys(sent, "shared-variants")), "likely-variants"))
     tokens = near.select("hash", "tokens")
     checked = pairs.join(tokens, "hash").join(tokens.select(F.col("hash").alias("kept"), F.col("tokens").alias("kept_tokens")), "kept")
     checked = checked.where(F.greatest(F.size("tokens"), F.size("kept_tokens")) >= least_words)
