@@ -25,6 +25,8 @@ SHINGLE, PERCENT = 5, 80
 #: N-grams below this share of all hash values come first, the rarest before
 #: the others; the rest follow by hash. Only the former have to be counted.
 COUNTED = 0.2
+#: More than any number of sets.
+BEHIND = 2**48
 #: Documents that share an n-gram are compared pair by pair up to this number,
 #: and with one hub after another beyond it.
 SMALL_GROUP = 32
@@ -79,12 +81,15 @@ def index(sets: DataFrame, counted: float) -> DataFrame:
         "id", "part", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "gram")
     )
     shared = rows.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    met = rows.join(shared, "gram").groupBy("id", "part", "n", "early", "n_low").agg(
-        F.sort_array(F.collect_list(F.struct((F.col("at") >= F.col("n_low")).alias("later"), F.when(F.col("at") < F.col("n_low"), F.col("sets")).otherwise(F.col("at")).alias("by"), "gram", "sets"))).alias("met")
-    )
-    alone = F.col("n_low") - F.size(F.filter("met", lambda m: ~m["later"]))
-    placed = met.select("id", "n", "early", alone.alias("alone"), F.posexplode("met").alias("k", "m"))
-    place = F.when(F.col("m.later"), F.col("m.by").cast("int")).otherwise(F.col("alone") + F.col("k"))
+    # One number orders the n-grams: the counted ones by their sets, the others by
+    # place behind them. Lists of pairs take little memory, and of each no more than
+    # the first few are needed, since an n-gram never stands before its rank there.
+    by = F.when(F.col("at") < F.col("n_low"), F.col("sets")).otherwise(F.col("at") + F.lit(BEHIND))
+    met = rows.join(shared, "gram").select("id", "part", "n", "early", "n_low", F.struct(by.alias("by"), "gram").alias("m"))
+    met = met.groupBy("id", "part", "n", "early", "n_low").agg(F.sort_array(F.collect_list("m")).alias("met"))
+    alone = F.col("n_low") - F.size(F.filter("met", lambda m: m["by"] < BEHIND))
+    placed = met.select("id", "n", "early", alone.alias("alone"), F.posexplode(F.slice("met", F.lit(1), F.col("early"))).alias("k", "m"))
+    place = F.when(F.col("m.by") >= BEHIND, F.col("m.by") - BEHIND).otherwise(F.col("alone") + F.col("k")).cast("int")
     return placed.select("id", "n", "early", place.alias("place"), "m.gram").where("place < early").drop("early")
 
 

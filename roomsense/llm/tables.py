@@ -12,6 +12,8 @@ from roomsense.session import new_run_dir
 
 #: Blanks between words: the space and the five controls from tab to return.
 BLANKS = "\\x20\\x09-\\x0D"
+#: Bytes that a task holds back before it writes them out as a row group.
+ROW_GROUP = 2**24
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -19,7 +21,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows, written as Parquet to the shared folder and read again, so
     that later steps neither repeat the work nor depend on lost executors."""
     path = f"{new_run_dir(df.sparkSession, purpose)}/rows"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,10 +6,11 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from roomsense.llm import anchors, licenses, line_dedup, severity, similar_documents, suffix_tree_model
+from roomsense.llm import anchors, licenses, line_dedup, severity, similar_documents, suffix_tree_model, tables
 
 
 def sentence(rng, n, words=400):
@@ -319,3 +320,11 @@ def test_anchor_places_do_not_depend_on_context(documents):
     found = documents([(1, passage, "s"), (2, sentence(rng, 13) + " " + passage + " " + sentence(rng, 5), "s")]).select("doc_id", anchors.anchors(F.col("text")).alias("a"))
     by_id = defaultdict(list, {r.doc_id: r.a for r in found.collect()})
     assert set(by_id[1]) <= set(by_id[2])
+
+
+def test_written_rows_lie_in_small_row_groups(spark):
+    """A task that writes holds one row group in memory."""
+    rows = tables.written(spark.range(0, 4_000_000, 1, 1).select(F.xxhash64("id").alias("h")), "hashes")
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in rows.inputFiles()]
+    sizes = [f.metadata.row_group(i).total_byte_size for f in files for i in range(f.metadata.num_row_groups)]
+    assert max(sizes) < 1.5 * tables.ROW_GROUP < sum(sizes)
