@@ -16,6 +16,7 @@ from roomsense.plans.history import history_rows
 from roomsense.plans.scoring import model_versions, normalise_room, require_model
 from roomsense.plans.topics import all_records, live_records
 from roomsense.schema import LABEL, MEASUREMENTS
+from roomsense.session import materialised
 from roomsense.sources.tables import read_table
 
 
@@ -42,9 +43,10 @@ def distribution_gap(baseline: DataFrame, values: DataFrame, group: str) -> Data
 
     Both have ``column`` and ``v``. The baseline is ranked once for all groups.
     Between two values of a group its distribution stays level, so the difference
-    is largest at a value or just before one.
+    is largest at a value or just before one. The values are counted once and
+    written, since ranking reads them several times.
     """
-    counts = values.groupBy(group, "column", "v").agg(F.count("*").alias("n"))
+    counts = materialised(values.groupBy(group, "column", "v").agg(F.count("*").alias("n")), "value-counts")
     both = counts.select("column", "v", F.lit(0).alias("base")).unionByName(baseline.select("column", "v", F.lit(1).alias("base")))
     ranked = running_totals(both.groupBy("column", "v").agg(F.sum("base").alias("base")), ["column"], "v", ["base"])
     placed = running_totals(counts, [group, "column"], "v", ["n"]).join(ranked, ["column", "v"])

@@ -144,3 +144,19 @@ def test_readings_that_a_new_model_classifies_otherwise(spark, small_dir, live,
                 expected.add((r.partition, r.offset, text(r.key), r.timestamp, then[-1].version, old, models[-1].version, new))
     got = monitoring.model_change_review_job(spark, small_dir).collect()
     assert len(got) == len(expected) > 0 and set(map(tuple, got)) == expected
+
+
+def test_drift_reads_live_values_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i % 2, "Light", float(i)) for i in range(100)]
+    live = spark.createDataFrame(rows, "day int, column string, v double").mapInPandas(counted, "day int, column string, v double")
+    baseline = spark.createDataFrame([("Light", float(i)) for i in range(100)], "column string, v double")
+    gaps = monitoring.distribution_gap(baseline, live, "day").collect()
+    assert sorted((r["day"], r["rows"], round(r["gap"], 9)) for r in gaps) == [(0, 50, 0.01), (1, 50, 0.01)]
+    assert read.value == len(rows)
