@@ -128,6 +128,12 @@ def score_batch(batch: DataFrame, model: LinearModel) -> tuple[DataFrame, DataFr
     return scored, rejects
 
 
+def with_rejected_bytes(batch: DataFrame) -> DataFrame:
+    """The batch with raw keys and values of invalid readings only: they are most
+    of a row, and nothing else needs them once a reading is decoded."""
+    return batch.withColumns({c: F.when(~is_valid_reading(), F.col(c)) for c in ("key", "value")})
+
+
 def live_scoring(
     spark: SparkSession,
     source: TopicSource,
@@ -150,7 +156,7 @@ def live_scoring(
         model = models.refresh()
         if model is None:
             raise LookupError("no committed model version to score with")
-        batch.persist()
+        batch = with_rejected_bytes(batch).persist()
         try:
             scored, rejects = score_batch(batch, model)
             write_batch(scored, run.sink("predictions"), batch_id)

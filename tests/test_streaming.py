@@ -179,3 +179,12 @@ def test_invalid_readings_are_kept_raw(spark, scratch_dir):
     assert [(r.offset, r.features[2]) for r in features] == [(0, 3.0)]
     kept = spark.read.parquet(rejects).orderBy("offset").collect()
     assert [(r.offset, bytes(r.value)) for r in kept] == [(1, b"{bad"), (2, payload(None))]
+
+
+def test_batches_keep_raw_bytes_of_invalid_readings_only(spark):
+    # Keys and payloads are made up for the test.
+    fields = ", ".join(f"{m} float" for m in jobs.MEASUREMENTS)
+    rows = [(b"a", b"read", *[1.0] * 5), (b"b", b"unread", None, *[1.0] * 4), (b"c", b"nan", float("nan"), *[1.0] * 4)]
+    batch = spark.createDataFrame(rows, f"key binary, value binary, {fields}")
+    kept = {(r["key"] and bytes(r["key"]), r["value"] and bytes(r["value"])) for r in jobs.with_rejected_bytes(batch).collect()}
+    assert kept == {(None, None), (b"b", b"unread"), (b"c", b"nan")}
