@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import threading
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from roomsense.functions.scoring import LinearModel
 from roomsense.operators import classifiers as clf
 from roomsense.operators import neighbours as knn
 from roomsense.operators.metrics import auc_by_group, auc_hard, confusion
+from roomsense.plans import learning
+from roomsense.schema import MEASUREMENTS
 
 MEAS = ["Temperature", "Humidity", "Light", "CO2", "HumidityRatio"]
 
@@ -169,3 +172,17 @@ def test_logistic_fit_reaches_the_likelihood_minimum(spark):
     wn = beta[:-1] / sd
     bn = beta[-1] - float(np.sum(beta[:-1] * mu / sd))
     assert fitted <= loss(wn, bn) * (1 + 1e-4)
+
+
+def test_classifiers_are_compared_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def counts(train, test, name, *_):
+        both.wait()
+        return [{"tn": train.count(), "fp": 0, "fn": 0, "tp": test.count(), "test_rows": 1}]
+
+    monkeypatch.setattr(learning, "held_out_counts", counts)
+    data = spark.range(100).selectExpr("id", *(f"double(id) {m}" for m in MEASUREMENTS), "int(id % 2) Occupancy")
+    rows = learning.compare_models(spark, data, ["id"], ["DT", "NB"]).collect()
+    assert [r["model"] for r in rows] == ["DT", "NB"]
+    assert len({(r["tn"], r["tp"]) for r in rows}) == 1 and rows[0]["tn"] + rows[0]["tp"] == 100
