@@ -35,7 +35,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Keeps one document of each group of similar ones, that with the
     smallest doc_id."""
     groups = similar_documents.groups(docs)
-    others = groups.where("component_id != doc_id").select("doc_id").distinct()
+    # Written first, so that its size is known: few ids are sent to the texts.
+    others = written(groups.where("component_id != doc_id").select("doc_id").distinct(), "similar-ids")
     return docs.select(COLUMNS).join(others, "doc_id", "left_anti").select(COLUMNS)
 
 

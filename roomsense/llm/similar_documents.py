@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsense.llm.key_filters import likely
 from roomsense.llm.tables import let, words, written
 from roomsense.sources.tables import read_table
 
@@ -78,14 +79,15 @@ def index(sets: DataFrame, counted: float) -> DataFrame:
     low = F.filter("grams", lambda g: g <= last)
     rows = sets.select("id", "part", "n", "early", low.alias("low"), F.filter("grams", lambda g: g > last).alias("high"))
     rows = rows.withColumn("n_low", F.size("low")).select(
-        "id", "part", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "gram")
+        "id", "part", "n", "early", "n_low", F.posexplode(F.concat("low", F.slice("high", F.lit(1), F.greatest(F.lit(0), F.col("early") - F.size("low"))))).alias("at", "key")
     )
-    shared = rows.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Most n-grams stand in one set only. Their rows are left out before the join.
+    shared = written(rows.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), "shared-counts")
     # One number orders the n-grams: the counted ones by their sets, the others by
     # place behind them. Lists of pairs take little memory, and of each no more than
     # the first few are needed, since an n-gram never stands before its rank there.
     by = F.when(F.col("at") < F.col("n_low"), F.col("sets")).otherwise(F.col("at") + F.lit(BEHIND))
-    met = rows.join(shared, "gram").select("id", "part", "n", "early", "n_low", F.struct(by.alias("by"), "gram").alias("m"))
+    met = likely(rows, shared).join(shared, "key").select("id", "part", "n", "early", "n_low", F.struct(by.alias("by"), F.col("key").alias("gram")).alias("m"))
     met = met.groupBy("id", "part", "n", "early", "n_low").agg(F.sort_array(F.collect_list("m")).alias("met"))
     alone = F.col("n_low") - F.size(F.filter("met", lambda m: m["by"] < BEHIND))
     placed = met.select("id", "n", "early", alone.alias("alone"), F.posexplode(F.slice("met", F.lit(1), F.col("early"))).alias("k", "m"))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roomsense.llm import anchors, licenses, line_dedup, severity, similar_documents, suffix_tree_model, tables
 
 
@@ -65,6 +66,31 @@ def test_texts_of_a_repeated_id_keep_their_links(documents):
     assert {r.doc_id: r.component_id for r in got} == {1: 1, 5: 1, 9: 1, 6: 6, 10: 6, 11: 6, 7: 7, 12: 7}
 
 
+def test_texts_stay_in_place_when_similar_ones_are_left_out(spark, documents, capsys):
+    """Only the few ids that go are exchanged, not all texts."""
+    rng = random.Random(21)
+    texts = [sentence(rng, 80, 9999) for _ in range(20)]
+    rows = [(i, t, "s") for i, t in enumerate([*texts, texts[3] + " more", texts[4]])]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "10000")
+    try:
+        left = corpus_pipeline.drop_similar(spark, documents(rows), "")
+        left.explain()
+    finally:
+        spark.conf.set(threshold, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {r.doc_id for r in left.collect()} == set(range(20))
+
+
+def test_ngrams_of_one_set_are_left_out_of_the_index(spark):
+    sets = spark.createDataFrame([(1, 0, [-9, 4, 7], 3, 3), (2, 0, [-9, 5, 7], 3, 3), (3, 0, [6], 1, 1)], "id long, part long, grams array<long>, n int, early int")
+    for counted in (0.2, 1.0):
+        got = {(r.gram, r.id) for r in similar_documents.index(sets, counted).collect()}
+        assert got == {(-9, 1), (-9, 2), (7, 1), (7, 2)}
+
+
 def one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
