@@ -31,8 +31,9 @@ from roomsense.sources.tables import read_table
 
 #: Occurrences that a context, or a context with its successor, needs.
 LEAST = 8
-#: Entries with this share of all tokens are sent to every task: at most 2**18
-#: words, pairs and triples each. All others are joined.
+#: No more than 2**18 words, 2**18 pairs and 2**18 triples can have this share of
+#: all tokens. So many entries are sent to every task, the most frequent ones. All
+#: others are joined.
 SENT_SHARE = 2.0**-18
 #: Log-likelihood (nats) that a context must gain on the training texts.
 LEAST_GAIN = 8.0
@@ -214,6 +215,19 @@ def fit(training: DataFrame, counts: DataFrame, whole: float) -> DataFrame:
     return written(summed, "suffix-tree")
 
 
+def least_sent(tree: DataFrame) -> int:
+    """How often an entry must occur to be among those sent to every task."""
+    size = F.floor(F.log2("n") * 8)
+    sizes = tree.groupBy(size.alias("size")).agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("entries"))
+    least, room = 1, int(3 / SENT_SHARE)
+    for row in sizes.orderBy(F.desc("size")).collect():
+        room -= row.entries
+        if room < 0:
+            return row.most + 1
+        least = row.least
+    return least
+
+
 def score(docs: DataFrame, held_out: Column) -> DataFrame:
     """Fits the model on the texts that are not held out and scores all.
 
@@ -228,8 +242,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
     whole = total + 0.5 * (distinct + 1)
     tree = fit(training, counts, whole)
-    often = F.col("n") >= max(LEAST, total * SENT_SHARE)
-    sent = tree.where(often).toArrow().sort_by("key")
+    often = F.col("n") >= least_sent(tree)
+    sent = tree.where(often).select("key", "known", "base", "value").toArrow().sort_by("key")
     sent_keys, *sent_values = (sent[c].to_numpy() for c in ("key", "known", "base", "value"))
     held = key_filter(tree)
 

@@ -340,6 +340,13 @@ def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(documents, m
     assert scores[2][1000].score > scores[2][1000].base_score + 2
 
 
+def test_most_frequent_entries_are_sent_as_far_as_there_is_room(spark, monkeypatch):
+    tree = spark.createDataFrame([(i, n) for i, n in enumerate([500] + [90] * 5 + [3] * 20 + [1] * 50)], "key long, n long")
+    for room, sent in ((3, 1), (6, 6), (30, 26), (76, 76), (900, 76)):
+        monkeypatch.setattr(suffix_tree_model, "SENT_SHARE", 3 / room)
+        assert tree.where(tree["n"] >= suffix_tree_model.least_sent(tree)).count() == sent
+
+
 def test_anchor_places_do_not_depend_on_context(documents):
     rng = random.Random(9)
     passage = sentence(rng, 60, 9999)
