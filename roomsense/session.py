route_by_metric: write each message to its topic without sorting

Symptom: a task that publishes to a record folder first sorted all its messages by topic, and spilled to disk once they outgrew its memory.
Evidence: route_by_metric on 280 MB of topic records (11.5 million live messages, 2 tasks at a time, 3 GB heap) spilled 1027 MB to disk, and a task's sort held 839 MB. On 0.08 GB in the profiler a task's sort held 235 MB and executors peaked at 1389 MB.
Fix: publish lets each task keep the files of up to 8 topics open and write every message straight to its topic; only further topics are sorted. Topics, values and offsets of the messages stay as they were. topic_publish and history_publish_job publish the same way.
Effect: at 1 GB of input CPU 1165 -> 1067 s, shuffle 0.00 -> 0.00 GB, spill 1.21 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 82 -> 72 s, peak JVM execution memory of a task 1040 -> 0 MB; at 6 GB of input CPU 5983 -> 5381 s, shuffle 0.00 -> 0.00 GB, spill 8.58 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 126 -> 103 s, peak JVM execution memory of a task 1644 -> 0 MB; with hot keys, at 1 GB of input CPU 1198 -> 1089 s, shuffle 0.00 -> 0.00 GB, spill 1.21 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 93 -> 75 s, peak JVM execution memory of a task 1040 -> 0 MB.

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +46,20 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for as long as the block runs, then put it back."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 
 from roomsense.functions.codec import decode_reading, key_text, reading_fields, once
 from roomsense.schema import RECORD_SCHEMA
+from roomsense.session import session_setting
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
 
+#: Topics whose files a task keeps open together; it sorts by topic only beyond that.
+OPEN_TOPICS = 8
+
 
 @dataclass(frozen=True)
 class TopicSource:
@@ -125,7 +129,8 @@ def publish(messages: DataFrame, target: TopicTarget) -> None:
 
     Kafka assigns partition, offset and timestamp. A record folder gets the
     same shape: the Spark partition becomes the topic partition, offsets count
-    up within it, and the timestamp is the write time.
+    up within it, and the timestamp is the write time. Each message goes straight
+    to its topic's file, so that no task has to hold and sort its messages.
     """
     if target.bootstrap_servers:
         (
@@ -144,7 +149,8 @@ def publish(messages: DataFrame, target: TopicTarget) -> None:
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    shaped.write.mode("append").partitionBy("topic").parquet(target.path)
+    with session_setting(messages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_TOPICS)):
+        shaped.write.mode("append").partitionBy("topic").parquet(target.path)
 
 
 def read_published(spark: SparkSession, target: TopicTarget, topics: list[str] | None = None) -> DataFrame:
