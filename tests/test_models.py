@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import threading
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from roomsense.functions.scoring import LinearModel
 from roomsense.operators import classifiers as clf
 from roomsense.operators import neighbours as knn
-from roomsense.operators.metrics import auc_by_group, auc_hard, confusion
+from roomsense.operators.metrics import auc_by_group, auc_hard, confusion, score_parts
 from roomsense.plans import learning
 from roomsense.schema import MEASUREMENTS
 
@@ -52,6 +53,29 @@ def test_auc_with_ties_matches_pairs(spark):
     assert got[9] is None
 
 
+def test_auc_with_frequent_odd_and_missing_scores(spark):
+    """Made-up scores: a third are equal, others infinite, NaN (the highest) or null
+    (the lowest), and some rows have no label or no group."""
+    rnd = random.Random(8)
+    scores = [rnd.choice([0.25, rnd.random(), rnd.random()]) for _ in range(1500)]
+    scores += [math.inf, -math.inf, math.nan, None] * 5
+    rows = [(1, p, rnd.randint(0, 1)) for p in scores]
+    ignored = [(1, 0.3, None), (None, 0.3, 1), (2, None, 1), (2, None, 0)]
+    df = spark.createDataFrame(rows + ignored, "g int, p double, label int").repartition(5)
+    got = {r.g: r.auc for r in auc_by_group(df, ["g"], "p", "label").collect()}
+    ranks = [(0, 0.0) if p is None else (2, 0.0) if math.isnan(p) else (1, p) for _, p, _ in rows]
+    assert got == {1: brute_auc(ranks, [y for *_, y in rows])}
+
+
+def test_auc_exchanges_rows_once(spark):
+    df = spark.range(1000).selectExpr("int(id % 3) g", "rand(1) p", "int(id % 2) label")
+    keyed_by_score = r"hashpartitioning\([^)]*\bp#"
+    assert not re.search(keyed_by_score, auc_by_group(df, ["g"], "p", "label")._jdf.queryExecution().toString())
+    plan = score_parts(df, ["g"], "p", "label")._jdf.queryExecution().executedPlan().toString()
+    # One exchange of the rows, one of the bounds and one of the parts' sums.
+    assert plan.count("Exchange hashpartitioning") == 3 and not re.search(keyed_by_score, plan)
+
+
 def test_linear_model_scores_as_written(spark):
     row = {"version": 7, "saved_at": None, "algorithm": "LR", "train_rows": 1, "committed": True,
            "feature_names": ["Light", "Temperature", "Humidity", "HumidityRatio", "CO2"],
