@@ -441,16 +441,15 @@ def retrain_batch(
     from roomsense.operators import classifiers as clf
     from roomsense.plans.learning import logistic_info
 
-    usable = labeled.where(is_valid_reading())
-    counts = usable.groupBy(LABEL).count().collect()
+    split = hash_split(labeled.where(is_valid_reading()), ["partition", "offset"], 0.8, clf.DEFAULT_SEED)
+    counts = split.groupBy("split", LABEL).count().collect()
     n = sum(r["count"] for r in counts)
     if n == 0:
         return (batch_id, 0, 0, 0, None, None, None, "empty")
-    split = hash_split(usable, ["partition", "offset"], 0.8, clf.DEFAULT_SEED)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
-    train_classes = {r[LABEL] for r in train.select(LABEL).distinct().collect()}
-    n_train = train.count()
+    train_classes = [r["count"] for r in counts if r["split"] == "train"]
+    n_train = sum(train_classes)
     if len(train_classes) < 2:
         return (batch_id, n, n_train, n - n_train, None, None, None, "one class")
     model = clf.fit("LR", train)
@@ -510,8 +509,10 @@ def train_and_store(
     from roomsense.operators.store import max_id, number_rows
 
     records = stream_records(spark, source, [TRAIN_TOPIC], max_per_trigger)
+    first = known = max_id(spark.table(table_name))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal known
         # Micro-batches run in their own session; drop any cached file
         # listing of the table so earlier appends are seen.
         spark.catalog.refreshTable(table_name)
@@ -527,8 +528,10 @@ def train_and_store(
             except Exception as err:
                 if "PATH_NOT_FOUND" not in str(err):
                     raise
-                start = max_id(spark.table(table_name))
+                # Only files with ids above the largest known one are read.
+                start = max(known, max_id(spark.table(table_name).where(F.col("id") > known)))
                 spark.createDataFrame([(start,)], "start bigint").write.mode("overwrite").parquet(plan_path)
+            known = max(known, start)
             numbered = number_rows(labeled, "partition", "offset", start).select(
                 "id", *[F.col(c).cast("float").alias(c) for c in MEASUREMENTS], F.col(LABEL).cast("int")
             )
@@ -544,7 +547,6 @@ def train_and_store(
         finally:
             labeled.unpersist()
 
-    first = max_id(spark.table(table_name))
     run_batches(records, handle, run.checkpoint("train-and-store"), trigger)
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name).where(F.col("id") > first)
